@@ -240,3 +240,39 @@ def model_save_load(spark, tables_dir):
 
 def predictor_cost(spark, tables_dir):
     return fc.predictor_cost(fc.drive_training_table(_t(spark, tables_dir, "drive_frames")))
+
+
+# ------------------------------------------------------------------ sinks
+
+def roc_sink(spark, tables_dir):
+    from faultlens.plans import sinks
+    path = fresh_dir(spark, "roc_curves")
+    sinks.write_roc_curves(_t(spark, tables_dir, "scored_rows"), path)
+    return sinks.read_roc_curves(spark, path)
+
+
+def results_sink(spark, tables_dir):
+    from faultlens.plans import sinks
+    path = fresh_dir(spark, "results")
+    scored = _t(spark, tables_dir, "scored_rows")
+    sinks.store_results(scored, path)
+    # Storing the same runs again replaces their rows instead of adding copies.
+    sinks.store_results(scored, path)
+    return sinks.read_results(spark, path)
+
+
+def settings_sink(spark, tables_dir):
+    from faultlens.plans import sinks
+    from faultlens.sources.tables import table_path
+    path = fresh_dir(spark, "settings")
+    raw = _t(spark, tables_dir, "drive_frames")
+    prepared = fch.filter_chain(raw, _t(spark, tables_dir, "experiment_steps"), "indicators")
+    rows = sinks.settings_rows("settings", table_path(tables_dir, "drive_frames"), raw, prepared,
+                               ["ZEROR", "NBC", "J48", "LOG", "RF"])
+    sinks.append_settings(rows, path)
+    return spark.read.schema(sinks.SETTINGS_SCHEMA).parquet(path)
+
+
+def timing_table_sink(spark, tables_dir):
+    from faultlens.plans import sinks
+    return sinks.write_timing_tables(_t(spark, tables_dir, "timings"), fresh_dir(spark, "timing_tables"))
