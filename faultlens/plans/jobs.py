@@ -276,3 +276,29 @@ def settings_sink(spark, tables_dir):
 def timing_table_sink(spark, tables_dir):
     from faultlens.plans import sinks
     return sinks.write_timing_tables(_t(spark, tables_dir, "timings"), fresh_dir(spark, "timing_tables"))
+
+
+# ------------------------------------------------------------------ ingestion and streams
+
+def ingest_meter_samples(spark, tables_dir):
+    from faultlens.plans import ingest
+    paths = ingest.IngestPaths.under(fresh_dir(spark, "ingest"))
+    ingest.run_ingest(spark, tables_dir, _t(spark, tables_dir, "meters"), paths, pattern="meter_samples.parquet")
+    return ingest.read_clean(spark, paths)
+
+
+def stream_meter_buckets(spark, tables_dir):
+    from faultlens.streaming import buckets
+    root = fresh_dir(spark, "meter_buckets")
+    buckets.run_bucket_stream(spark, tables_dir, f"{root}/updates", f"{root}/_checkpoint",
+                              pattern="meter_samples.parquet")
+    return buckets.current_buckets(spark, f"{root}/updates")
+
+
+def stream_failure_alerts(spark, tables_dir):
+    from faultlens.streaming import alerts
+    root = fresh_dir(spark, "failure_alerts")
+    model = alerts.fit_failure_model(_t(spark, tables_dir, "drive_frames"))
+    alerts.run_alert_stream(spark, tables_dir, model, f"{root}/alerts", f"{root}/_checkpoint",
+                            pattern="drive_frames.parquet")
+    return spark.read.parquet(f"{root}/alerts")
