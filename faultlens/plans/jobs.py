@@ -302,3 +302,17 @@ def stream_failure_alerts(spark, tables_dir):
     alerts.run_alert_stream(spark, tables_dir, model, f"{root}/alerts", f"{root}/_checkpoint",
                             pattern="drive_frames.parquet")
     return spark.read.parquet(f"{root}/alerts")
+
+
+# ------------------------------------------------------------------ experiments
+
+EXPERIMENT_LEARNERS = ["ZEROR", "NBC", "J48", "LOG"]
+
+
+def run_experiment(spark, tables_dir):
+    from faultlens.plans import experiment
+    from faultlens.sources.tables import table_path
+    result = experiment.run_experiment(
+        _t(spark, tables_dir, "drive_frames"), _t(spark, tables_dir, "experiment_steps"), "indicators",
+        EXPERIMENT_LEARNERS, fresh_dir(spark, "experiments"), data_path=table_path(tables_dir, "drive_frames"))
+    return result.results
