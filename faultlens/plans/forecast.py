@@ -47,7 +47,21 @@ def _forecast_report(counts: DataFrame, keys: list[str]) -> DataFrame:
     return rated.select(*keys, "test_rows", "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr")
 
 
-def _persist(df: DataFrame) -> DataFrame:
+ROWS_PER_PARTITION = 500_000
+
+
+def _persist(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist a training table in partitions sized by its row count.
+
+    Iterative learners run one or more jobs per iteration over the cached
+    table; tiny partitions multiply the task overhead of every pass, so the
+    table is coalesced to about ``rows_per_partition`` rows per partition
+    (never more partitions than it has).
+    """
+    rows = df.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    if wanted < df.rdd.getNumPartitions():
+        df = df.coalesce(wanted)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
