@@ -22,11 +22,20 @@ SCORE_BUCKETS = 1024
 NORMAL_Z_975 = 1.959963984540054  # two-sided 95% quantile of the standard normal
 
 
-def distinct_scored(scored: DataFrame, where: Column | None = None) -> DataFrame:
-    """Scored rows with redelivered copies removed (copies share run, predictor and row)."""
+SCORED_COLUMNS = ["fold", "num_classes", "label", "predicted", "probability"]
+
+
+def distinct_scored(scored: DataFrame, where: Column | None = None,
+                    columns: list[str | Column] | None = None) -> DataFrame:
+    """Scored rows, filtered and projected to ``columns``, with redelivered copies removed.
+
+    Copies share (run, predictor, row) and are identical rows, so removing them
+    is a hash ``distinct`` over the projected columns: one shuffle with no
+    per-key buffers, and only the needed columns travel.
+    """
     if where is not None:
         scored = scored.where(where)
-    return scored.dropDuplicates(ROW_KEY)
+    return scored.select(*ROW_KEY, *(columns if columns is not None else SCORED_COLUMNS)).distinct()
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -41,7 +50,7 @@ def _is(col: str, value: float) -> Column:
 
 def binary_confusion(scored: DataFrame) -> DataFrame:
     """TP, FP, FN and TN per run and predictor for two-class rows, class 1 positive."""
-    rows = distinct_scored(scored, F.col("num_classes") == 2)
+    rows = distinct_scored(scored, F.col("num_classes") == 2, ["label", "predicted"])
     return rows.groupBy(*GROUP).agg(
         F.count_if(_is("label", 1) & _is("predicted", 1)).alias("tp"),
         F.count_if(_is("label", 0) & _is("predicted", 1)).alias("fp"),
@@ -104,7 +113,7 @@ def _pair_counts(rows: DataFrame) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """K x K counts of actual by predicted class per run and predictor, zero-filled."""
-    rows = distinct_scored(scored, F.col("num_classes") >= 2)
+    rows = distinct_scored(scored, F.col("num_classes") >= 2, ["num_classes", "label", "predicted"])
     grid = _class_grid(rows)
     counts = _pair_counts(rows)
     return (grid.join(counts, GROUP + ["actual", "predicted_class"], "left")
@@ -199,7 +208,7 @@ FROM s LEFT JOIN pe USING (run_id, predictor)
 
 def regression_summary(scored: DataFrame) -> DataFrame:
     """Correlation, MAE, RMSE and errors relative to the mean label, for numeric labels."""
-    rows = distinct_scored(scored, F.col("num_classes") == 0)
+    rows = distinct_scored(scored, F.col("num_classes") == 0, ["label", "predicted"])
     e = F.col("predicted") - F.col("label")
     moments = rows.groupBy(*GROUP).agg(
         F.count("*").alias("n"),
@@ -281,10 +290,10 @@ def cumulative_by_score(points: DataFrame, group: list[str], buckets: int = SCOR
 
 
 def _class1_points(scored: DataFrame) -> DataFrame:
-    rows = distinct_scored(scored, (F.col("num_classes") == 2) & F.col("probability").isNotNull())
-    return rows.select(*GROUP, F.try_element_at("probability", F.lit(2)).alias("score"),
-                       (F.col("label") == 1).alias("positive"),
-                       F.col("label").isin(0.0, 1.0).alias("binary")).where("binary AND score IS NOT NULL")
+    rows = distinct_scored(scored, (F.col("num_classes") == 2) & F.col("probability").isNotNull(),
+                           ["label", F.try_element_at("probability", F.lit(2)).alias("score")])
+    return (rows.where(F.col("label").isin(0.0, 1.0) & F.col("score").isNotNull())
+                .select(*GROUP, "score", (F.col("label") == 1).alias("positive")))
 
 
 def threshold_curve(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
@@ -454,10 +463,9 @@ FROM f GROUP BY run_id, predictor
 
 def apply_threshold(scored: DataFrame, threshold: float = 0.45) -> DataFrame:
     """Class-1 decision per row: 1 when probability[1] is strictly above the threshold."""
-    pts = distinct_scored(scored, (F.col("num_classes") == 2) & F.col("probability").isNotNull())
-    score = F.try_element_at("probability", F.lit(2))
-    return (pts.select(*ROW_KEY, score.alias("score"))
-               .where(F.col("score").isNotNull())
+    pts = distinct_scored(scored, (F.col("num_classes") == 2) & F.col("probability").isNotNull(),
+                          [F.try_element_at("probability", F.lit(2)).alias("score")])
+    return (pts.where(F.col("score").isNotNull())
                .select(*ROW_KEY, "score",
                        F.when(F.col("score") > F.lit(threshold), 1).otherwise(0).cast("int").alias("decision")))
 
@@ -472,7 +480,7 @@ WHERE probability[2] IS NOT NULL
 
 def value_formatting(scored: DataFrame) -> DataFrame:
     """Report text per run and predictor: row count, accuracy to 4 places, curve file name."""
-    rows = distinct_scored(scored, F.col("num_classes") == 2)
+    rows = distinct_scored(scored, F.col("num_classes") == 2, ["label", "predicted"])
     agg = rows.groupBy(*GROUP).agg(F.count("*").alias("n"),
                                    F.count_if(F.col("label") == F.col("predicted")).alias("correct"))
     return agg.select(*GROUP, F.col("n").cast("string").alias("rows_text"),

@@ -147,14 +147,19 @@ FROM m JOIN meter_samples s ON s.resource_id = m.resource_id AND s.meter = m.met
 def latest_samples(samples: DataFrame, n: int = 1000) -> DataFrame:
     """At most the n newest samples per (resource_id, meter); rank 1 is the newest.
 
-    The limit is a literal, so Spark plans a partial per-partition top-n before
-    the shuffle (``WindowGroupLimit``): a hot resource sends at most n rows per
-    task to the final ranking, whatever its size.
+    Copies of a sample are identical rows, so they tie on (timestamp, sample_id)
+    and share one ``dense_rank``: the rank counts distinct samples without a
+    separate deduplication shuffle of the whole table. The limit is a literal,
+    so Spark plans a partial per-partition top-n before the shuffle
+    (``WindowGroupLimit``): a hot resource sends at most n ranks per task to the
+    final ranking, whatever its size. Copies left among the kept ranks are
+    dropped inside the already clustered partitions.
     """
     w = Window.partitionBy("resource_id", "meter").orderBy(F.desc("timestamp"), F.desc("sample_id"))
-    return (distinct_samples(samples.select(*SAMPLE_COLUMNS))
-            .withColumn("rank", F.row_number().over(w))
+    return (samples.select(*SAMPLE_COLUMNS)
+            .withColumn("rank", F.dense_rank().over(w))
             .where(F.col("rank") <= n)
+            .dropDuplicates(["resource_id", "meter", "rank"])
             .select("resource_id", "meter", F.col("rank").cast("int"), "sample_id", "timestamp", "volume"))
 
 
