@@ -316,3 +316,33 @@ def run_experiment(spark, tables_dir):
         _t(spark, tables_dir, "drive_frames"), _t(spark, tables_dir, "experiment_steps"), "indicators",
         EXPERIMENT_LEARNERS, fresh_dir(spark, "experiments"), data_path=table_path(tables_dir, "drive_frames"))
     return result.results
+
+
+# ------------------------------------------------------------------ reports of validation steps
+
+def filter_chain_report(spark, tables_dir):
+    """Every configured experiment: whether its filter chain is valid, and the failing step."""
+    return fch.chain_report(_t(spark, tables_dir, "experiment_steps"), _t(spark, tables_dir, "drive_frames").columns)
+
+
+def arff_rejected_files(spark, tables_dir):
+    """ARFF files the reader rejects, with the first bad line and the reason."""
+    _, rejected = arff.arff_scan(_t(spark, tables_dir, "arff_lines"))
+    return rejected
+
+
+def collection_report(spark, tables_dir):
+    """Per collection request: matrix rows written, ok/failed, and why a request was rejected."""
+    from faultlens.plans.collect import collect_and_write
+    result = collect_and_write(_t(spark, tables_dir, "collection_requests"),
+                               _t(spark, tables_dir, "meter_samples"), fresh_dir(spark, "meter_matrices"))
+    return result.report
+
+
+COLLECTION_REPORT_SQL = f"""
+WITH c AS ({tm.COLLECTED_ROW_COUNT_SQL})
+SELECT c.request_id, c.rows, c.status,
+       CASE WHEN r.end_at <= r.begin_at THEN 'end_at is not after begin_at'
+            WHEN len({tm.MERGED_NAMES_SQL}) = 0 THEN 'no meter names' END AS reason
+FROM c JOIN collection_requests r USING (request_id)
+"""
