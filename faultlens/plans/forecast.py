@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel, Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -213,13 +214,30 @@ FROM pred
 
 # --------------------------------------------------------------------------- model comparison
 
-def holdout_comparison(frames: DataFrame, horizon: float = 168.0) -> DataFrame:
+def fit_concurrently(estimators: dict[str, Estimator], train: DataFrame,
+                     parallelism: int | None = None) -> dict[str, object]:
+    """Fit several estimators on one (cached) table from concurrent driver threads.
+
+    Each fit is a sequence of small Spark jobs (one or more per iteration or
+    tree level); run one after another, the cluster idles between them. Like
+    ``pyspark.ml.tuning``'s ``parallelism``, the fits are submitted from a
+    thread pool so their jobs interleave on the executors.
+    """
+    names = list(estimators)
+    workers = max(1, min(parallelism or len(names), len(names)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(estimators[name].fit), train) for name in names}
+        return {name: futures[name].result() for name in names}
+
+
+def holdout_comparison(frames: DataFrame, horizon: float = 168.0, parallelism: int | None = None) -> DataFrame:
     """The seven hold-out classifiers on one drive split; one row of counts and rates per model."""
     table = _persist(drive_training_table(frames, horizon))
     train, test = table.where("side = 'train'"), table.where("side = 'test'")
+    models = fit_concurrently(registry.hold_out_models(), train, parallelism)
     scored = None
-    for name, est in registry.hold_out_models().items():
-        part = est.fit(train).transform(test).select(F.lit(name).alias("model"), "label", "prediction")
+    for name, model in models.items():
+        part = model.transform(test).select(F.lit(name).alias("model"), "label", "prediction")
         scored = part if scored is None else scored.unionByName(part)
     return _forecast_report(confusion_counts(scored, ["model"]), ["model"]).select(
         "model", F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr")
