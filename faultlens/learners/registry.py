@@ -24,6 +24,7 @@ from pyspark.ml.feature import MinMaxScaler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from faultlens.learners.baseline import ZeroR
+from faultlens.learners.rbf import RbfNetwork
 
 SEED = 42
 
@@ -120,6 +121,9 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
     Learner("M5R", "model rules", False, True,
             lambda c: DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=4, seed=SEED),
             "tree leaves instead of rules"),
+    Learner("RBFN", "radial basis function network", True, False,
+            lambda c: RbfNetwork(numCenters=2, minSpread=0.1, ridge=1e-8, seed=SEED),
+            "one spread per k-means centre on standardised inputs"),
     Learner("SGD", "hinge-loss linear model", True, False,
             lambda c: _scaled(LinearSVC(regParam=1e-4, standardization=False, maxIter=200))),
 ]}
@@ -129,7 +133,6 @@ UNAVAILABLE = {
     "IBK": "nearest-neighbour learner: needs a candidate join, not built",
     "KSTAR": "entropic nearest-neighbour learner: not built",
     "LWL": "locally weighted learner: not built",
-    "RBFN": "radial basis function network: not built",
 }
 
 KNOWN_NAMES = ["ZEROR", "ONER", "NBC", "NBM", "BN", "DT", "J48", "REPTREE", "RF", "JRIP", "PART", "LOG",

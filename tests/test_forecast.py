@@ -82,7 +82,7 @@ def planted(spark, n=3000):
 def test_learners_beat_majority_on_planted_signal(spark):
     table = planted(spark)
     train, test = table.where("id % 5 != 0"), table.where("id % 5 = 0")
-    names = ["ZEROR", "NBC", "J48", "LOG", "RF", "SMO", "MP", "SL", "ONER", "SGD", "REPTREE"]
+    names = ["ZEROR", "NBC", "J48", "LOG", "RF", "SMO", "MP", "SL", "ONER", "SGD", "REPTREE", "RBFN"]
     trained = {t.name: t for t in fc.train_learners(train, names)}
     acc = {}
     for name, t in trained.items():
