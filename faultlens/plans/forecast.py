@@ -214,27 +214,32 @@ FROM pred
 
 # --------------------------------------------------------------------------- model comparison
 
-def fit_concurrently(estimators: dict[str, Estimator], train: DataFrame,
-                     parallelism: int | None = None) -> dict[str, object]:
-    """Fit several estimators on one (cached) table from concurrent driver threads.
+MAX_CONCURRENT_FITS = 16
+
+
+def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]],
+                     parallelism: int | None = None) -> dict[object, object]:
+    """Fit several estimators, each on its own (cached) table, from concurrent driver threads.
 
     Each fit is a sequence of small Spark jobs (one or more per iteration or
     tree level); run one after another, the cluster idles between them. Like
     ``pyspark.ml.tuning``'s ``parallelism``, the fits are submitted from a
-    thread pool so their jobs interleave on the executors.
+    thread pool so their jobs interleave on the executors. Results keep the
+    order and keys of ``fits``.
     """
-    names = list(estimators)
-    workers = max(1, min(parallelism or len(names), len(names)))
+    keys = list(fits)
+    workers = max(1, min(parallelism or MAX_CONCURRENT_FITS, len(keys)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(estimators[name].fit), train) for name in names}
-        return {name: futures[name].result() for name in names}
+        futures = {key: pool.submit(inheritable_thread_target(fits[key][0].fit), fits[key][1]) for key in keys}
+        return {key: futures[key].result() for key in keys}
 
 
 def holdout_comparison(frames: DataFrame, horizon: float = 168.0, parallelism: int | None = None) -> DataFrame:
     """The seven hold-out classifiers on one drive split; one row of counts and rates per model."""
     table = _persist(drive_training_table(frames, horizon))
     train, test = table.where("side = 'train'"), table.where("side = 'test'")
-    models = fit_concurrently(registry.hold_out_models(), train, parallelism)
+    models = fit_concurrently({name: (est, train) for name, est in registry.hold_out_models().items()},
+                              parallelism)
     scored = None
     for name, model in models.items():
         part = model.transform(test).select(F.lit(name).alias("model"), "label", "prediction")
