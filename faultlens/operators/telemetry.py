@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultlens.functions.ranking import salted_top_n
+
 SAMPLE_COLUMNS = ["sample_id", "resource_id", "meter", "timestamp", "volume"]
 
 
@@ -222,9 +224,10 @@ def collect_meter_matrix(requests: DataFrame, samples: DataFrame) -> DataFrame:
                           "meter_names",
                           F.posexplode("meter_names").alias("meter_idx", "meter"))
     matched = match_samples(listed, samples).dropDuplicates(["request_id", "meter_idx", "sample_id"])
-    w = Window.partitionBy("request_id", "meter_idx").orderBy(F.desc("timestamp"), F.desc("sample_id"))
-    ranked = (matched.withColumn("pos", F.row_number().over(w))
-                     .where(F.col("pos") <= F.col("sample_limit")))
+    # Limits differ per request, so the newest samples are cut in two levels
+    # (hash slices, then the whole meter): a hot resource never sorts in one task.
+    ranked = salted_top_n(matched, ["request_id", "meter_idx"], [F.desc("timestamp"), F.desc("sample_id")],
+                          F.col("sample_limit"), F.col("sample_id"), name="pos")
     cells = F.struct("meter_idx", "volume", "timestamp")
     grouped = (ranked.groupBy("request_id", "pos")
                      .agg(F.first("resource_id").alias("resource_id"),
