@@ -183,10 +183,15 @@ def events_error_forecast(events: DataFrame, horizon_hours: float = 24.0, smooth
     table = _persist(events_training_table(events, horizon_hours))
     train = table.where("side = 'train'")
     model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(train)
-    scored = model.transform(table.where("side = 'test'"))
-    counts = confusion_counts(scored, [])
-    train_rows = table.groupBy().agg(F.count_if(F.col("side") == "train").alias("train_rows"))
-    return counts.crossJoin(train_rows).select(
+    # Both sides are scored so that the training-row count and the test confusion
+    # counts come from one aggregation (scoring naive Bayes is a dot product).
+    scored = model.transform(table)
+    test, y, p = F.col("side") == "test", F.col("label"), F.col("prediction")
+    counts = scored.agg(
+        F.count_if(~test).alias("train_rows"), F.count_if(test).alias("test_rows"),
+        F.count_if(test & (y == 1) & (p == 1)).alias("tp"), F.count_if(test & (y == 0) & (p == 1)).alias("fp"),
+        F.count_if(test & (y == 1) & (p == 0)).alias("fn"), F.count_if(test & (y == 0) & (p == 0)).alias("tn"))
+    return counts.select(
         F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn",
         F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("test_rows").cast("double")).alias("accuracy"))
 
