@@ -233,9 +233,12 @@ def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]],
     order and keys of ``fits``.
     """
     keys = list(fits)
+    if not keys:
+        return {}
     workers = max(1, min(parallelism or MAX_CONCURRENT_FITS, len(keys)))
+    inherit = inheritable_thread_target(fits[keys[0]][1].sparkSession)
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(fits[key][0].fit), fits[key][1]) for key in keys}
+        futures = {key: pool.submit(inherit(fits[key][0].fit), fits[key][1]) for key in keys}
         return {key: futures[key].result() for key in keys}
 
 
