@@ -279,17 +279,19 @@ def train_learners(table: DataFrame, names: list[str], num_classes: int = 2) ->
         raise ValueError("the training table is empty")
     width = len(cached.first()[FEATURES])
     ctx = registry.Context(features=width, classes=num_classes, rows=rows)
-    out = []
-    for name in names:
+    def train(name: str) -> TrainedLearner:
         if name not in registry.CATALOGUE and name not in registry.UNAVAILABLE:
-            out.append(TrainedLearner(name, "unknown", None, message="not a known learner name"))
-            continue
+            return TrainedLearner(name, "unknown", None, message="not a known learner name")
         try:
-            model = registry.build(name, ctx).fit(cached)
-            out.append(TrainedLearner(name, "trained", rows, model))
+            return TrainedLearner(name, "trained", rows, registry.build(name, ctx).fit(cached))
         except Exception as exc:  # one learner's failure is reported and the others go on
-            out.append(TrainedLearner(name, "failed", None, message=f"{type(exc).__name__}: {exc}"[:500]))
-    return out
+            return TrainedLearner(name, "failed", None, message=f"{type(exc).__name__}: {exc}"[:500])
+
+    # Learners are fitted from concurrent driver threads, as in ``fit_concurrently``.
+    inherit = inheritable_thread_target(cached.sparkSession)
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FITS, len(names)))) as pool:
+        futures = [pool.submit(inherit(train), name) for name in names]
+        return [f.result() for f in futures]
 
 
 TRAIN_REQUEST = ["ZEROR", "NBC", "J48", "M5P", "nbc", "XYZ"]
