@@ -98,3 +98,18 @@ def test_cost_table_shape(spark):
     table = planted(spark, 400)
     out = fc.predictor_cost(table, ["ZEROR", "NBC"], rounds=2, run_id="r").collect()
     assert len(out) == 8 and all(r.seconds is not None and r.seconds >= 0 for r in out)
+
+
+def test_concurrent_fits_score_like_sequential_fits(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+    table = planted(spark, 800).cache()
+    estimators = {"tree": DecisionTreeClassifier(maxDepth=4, seed=3),
+                  "forest": RandomForestClassifier(numTrees=5, seed=3),
+                  "logistic": LogisticRegression(maxIter=50, regParam=0.01)}
+    together = fc.fit_concurrently({n: (e, table) for n, e in estimators.items()}, parallelism=3)
+    assert list(together) == list(estimators)
+    for name, est in estimators.items():
+        alone = est.fit(table).transform(table).select("id", F.col("prediction").alias("a"))
+        both = together[name].transform(table).select("id", F.col("prediction").alias("b"))
+        assert alone.join(both, "id").where(F.col("a") != F.col("b")).count() == 0
+    table.unpersist()
