@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from faultlens.session import fresh_dir
 
 
+PART_BYTES = 8 << 20
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library from where the driver has it.
 
@@ -21,6 +24,13 @@ def share_package(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
+def parts(batch: pa.RecordBatch):
+    """Slices of about ``PART_BYTES``, so that long texts don't add up in a worker's memory."""
+    rows = max(1, int(batch.num_rows * PART_BYTES / max(PART_BYTES, batch.nbytes)))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def map_columns(df: DataFrame, columns: list[str], schema: str, make: Callable[[], Callable]) -> DataFrame:
     """Apply a function to the values of ``columns``, one Arrow batch at a time.
 
@@ -33,14 +43,28 @@ def map_columns(df: DataFrame, columns: list[str], schema: str, make: Callable[[
     def run(batches):
         work = make()
         for batch in batches:
-            if batch.num_rows:
-                out = work(*(column.to_pylist() for column in batch.columns))
+            for part in parts(batch):
+                out = work(*(column.to_pylist() for column in part.columns))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, type=field.type) for values, field in zip(out, fields)], schema=fields)
 
     return df.select(*columns).mapInArrow(run, schema)
 
 
+def keep_rows(df: DataFrame, column: str, make: Callable[[], Callable]) -> DataFrame:
+    """All columns of the rows for which a function of the list of ``column``'s values returns true."""
+    share_package(df.sparkSession)
+    place = df.columns.index(column)
+
+    def run(batches):
+        test = make()
+        for batch in batches:
+            for part in parts(batch):
+                yield part.filter(pa.array(test(part.column(place).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint root and read it back, which cuts its lineage."""
     path = fresh_dir(df.sparkSession, purpose)

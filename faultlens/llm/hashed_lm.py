@@ -24,7 +24,8 @@ from faultlens.llm.batches import held_out, map_columns, read_table, saved
 CLASSES = CLASS_SIZE = 64  # 4,096 tokens have weights of their own
 WIDTH = CLASSES + 1  # the last class holds all other tokens
 SENT_COUNTS = 1 << 18  # most frequent tokens whose counts every task gets (4 MB)
-SLOTS = 1 << 13  # hashed features of classes, and as many of tokens within classes
+SLOT_BITS = 12
+SLOTS = 1 << SLOT_BITS  # hashed features of classes, and as many of tokens within classes
 SAMPLED = 16  # one position in so many, over all texts, is trained on in each round
 ROUNDS = 2
 BATCH = 4096
@@ -131,12 +132,12 @@ def context(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def class_slots(features: np.ndarray) -> list[np.ndarray]:
-    return [((features[i] + np.uint64(i)) * MIX >> np.uint64(64 - 13)).astype(np.int64) for i in range(4)]
+    return [((features[i] + np.uint64(i)) * MIX >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for i in range(4)]
 
 
 def token_slots(features: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
     own = (label.astype(np.uint64) + np.uint64(1)) * MIX
-    return [SLOTS + (((features[i] ^ own) + np.uint64(i)) * MIX >> np.uint64(64 - 13)).astype(np.int64) for i in (0, 1)]
+    return [SLOTS + (((features[i] ^ own) + np.uint64(i)) * MIX >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for i in (0, 1)]
 
 
 def _joined(coder: Coder, texts) -> tuple[np.ndarray, np.ndarray]:

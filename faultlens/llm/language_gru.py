@@ -13,7 +13,7 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
-from faultlens.llm.batches import held_out, map_columns, read_table
+from faultlens.llm.batches import held_out, keep_rows, map_columns, read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 PIECE_BYTES = 20  # longer words are read in pieces of this many bytes
@@ -190,6 +190,15 @@ def identify(docs: DataFrame, model: ByteGRU, id_col: str = "doc_id", text_col:
     return map_columns(docs, [id_col, text_col], f"{id_col} {kind}, lang_pred string, score double", make)
 
 
+def drop_undetermined(docs: DataFrame, model: ByteGRU, text_col: str = "text") -> DataFrame:
+    """The rows whose text has a language, with all their columns."""
+    def make():
+        labeller = Labeller(model)
+        return lambda texts: [name != UNDETERMINED for name in labeller.predict(texts)[0]]
+
+    return keep_rows(docs, text_col, make) if model.languages else docs.limit(0)
+
+
 def document_languages(spark, tables_dir: str) -> DataFrame:
     """Language of every document, from a network trained on four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")

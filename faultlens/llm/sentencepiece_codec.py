@@ -16,6 +16,7 @@ import os
 import re
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
@@ -206,8 +207,9 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         codec = codec_of(model)
 
         def work(keys, texts):
-            ids = [codec.encode(text or "") for text in texts]
-            return keys, [len(x) for x in ids], ids, [codec.decode(x) for x in ids]
+            found = [codec.encoded(text or "") for text in texts]
+            ids = [np.fromstring(x[0], np.int32, sep=" ") for x in found]
+            return keys, [x[1] for x in found], ids, [x[2] for x in found]
         return work
 
     kind = docs.schema[id_col].dataType.simpleString()

@@ -14,10 +14,12 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from faultlens.llm.batches import map_columns, read_table, saved
+from faultlens.llm.batches import map_columns, parts, read_table, saved, share_package
 
 SEED = 42
 MAX_DISTANCE = 3
@@ -92,11 +94,11 @@ def _combined(kind: int, columns: list[tuple[np.ndarray, int]]) -> tuple[np.ndar
 
 def join_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, key, side): fingerprints within three bits of each other share a key on opposite sides."""
-    parts = [(fingerprints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
-             for first, width in SEGMENTS]
-    exact = [(part[:, None], 22) for part in parts]
-    near = [(codeword_numbers(part).astype(np.int64)[:, None], 12) for part in parts]
-    around = [(_around(part, width), 12) for part, (_, width) in zip(parts, SEGMENTS)]
+    segments = [(fingerprints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
+                for first, width in SEGMENTS]
+    exact = [(part[:, None], 22) for part in segments]
+    near = [(codeword_numbers(part).astype(np.int64)[:, None], 12) for part in segments]
+    around = [(_around(part, width), 12) for part, (_, width) in zip(segments, SEGMENTS)]
     found = []
     for kind, (same, other) in enumerate(itertools.permutations(range(3), 2)):
         found += [(0, _combined(kind, [exact[same], near[other]])), (1, _combined(kind, [exact[same], around[other]]))]
@@ -146,10 +148,11 @@ def components(pairs: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """Groups of near-duplicate texts: (id, fingerprint as 16 hex digits, component_id).
+    """Groups of near-duplicate texts: (id, fingerprint as 16 hex digits, component_id, group).
 
     Texts whose fingerprints differ in at most three bits are linked; ``component_id`` is the smallest
-    id that links reach, the row's own included. Null and empty texts have fingerprint zero and are
+    id that links reach, the row's own included; ``group`` is a fingerprint that names the group even if
+    its ids are null. Null and empty texts have fingerprint zero and are
     linked like others. Repeated rows stay; rows with a null id keep it and do not name a component.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -165,8 +168,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = firsts.join(components(links(firsts)), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     named = roots.join(roots.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
-        id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    digits = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
+    return prints.join(named.select("fingerprint", "component_id", "root"), "fingerprint").select(
+        id_col, digits("fingerprint").alias("fingerprint"), "component_id", digits("root").alias("group"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the row with the smallest id stays.
+
+    Ids may repeat: a row is found by its id and fingerprint, and of equal ones any one stays. Rows with
+    a null id stay only if no other row of their group has an id.
+    """
+    share_package(docs.sparkSession)
+    groups = near_duplicates(docs, id_col, text_col, shingle_words)
+    kept = groups.groupBy("group").agg(F.min(F.struct(
+        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("kept_id"), F.col("fingerprint").alias("kept_print"))).alias("kept"))
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            for part in parts(batch):
+                prints = [f"{fingerprint(text, shingle_words):016x}" for text in part.column(place).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(prints, pa.string())],
+                                                 names=[*part.schema.names, "_fingerprint"])
+
+    marked = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_fingerprint", StringType())]))
+    return marked.join(kept.select("kept.*"), (F.col("_fingerprint") == F.col("kept_print"))
+                       & F.col(id_col).eqNullSafe(F.col("kept_id"))).dropDuplicates(
+        ["_fingerprint", id_col]).select(*docs.columns)
 
 
 def grouped_documents(spark, tables_dir: str) -> DataFrame:
