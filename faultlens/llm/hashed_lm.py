@@ -16,10 +16,10 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from faultlens.llm.batches import held_out, map_columns, read_table, saved
+from faultlens.llm.words import MIX, chunks, word_codes
 
 CLASSES = CLASS_SIZE = 64  # 4,096 tokens have weights of their own
 WIDTH = CLASSES + 1  # the last class holds all other tokens
@@ -29,33 +29,25 @@ SLOTS = 1 << SLOT_BITS  # hashed features of classes, and as many of tokens with
 SAMPLED = 16  # one position in so many, over all texts, is trained on in each round
 ROUNDS = 2
 BATCH = 4096
-MIX = np.uint64(0x9E3779B97F4A7C15)
-END = xxhash.xxh64_intdigest(b"")  # closes every text; no word is empty
+END = np.uint64(0x5851F42D4C957F2D)  # closes every text
 
 
-class Coder:
-    """Token codes of texts: XXH64 of each lower-cased word (only A-Z change), then the end."""
-
-    def __init__(self):
-        self.known: dict[bytes, int] = {}
-
-    def codes(self, text: str | None) -> list[int]:
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        if len(self.known) > 500_000:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh64_intdigest(word)
-        return [self.known[word] for word in words] + [END]
+def token_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all tokens, and where each text begins: lower-cased words (only A-Z change), then the end."""
+    found, sizes = [], []
+    for _, chunk in chunks(texts):
+        codes, firsts = word_codes([text.lower() for text in chunk])
+        found.append(np.insert(codes, np.append(firsts[1:], len(codes)), END))
+        sizes.append(np.diff(np.append(firsts, len(codes))) + 1)
+    sizes = np.concatenate(sizes)
+    return np.concatenate(found), np.cumsum(sizes) - sizes
 
 
 def count_tokens(texts: DataFrame, text_col: str) -> DataFrame:
     """(code, n) of all tokens. Codes are 64-bit hashes, so distinct tokens practically never meet."""
     def make():
-        coder = Coder()
-
         def work(values):
-            codes = np.concatenate([np.array(coder.codes(text), np.uint64) for text in values])
-            distinct, n = np.unique(codes, return_counts=True)
+            distinct, n = np.unique(token_codes(values)[0], return_counts=True)
             return distinct.view(np.int64), n
         return work
 
@@ -140,19 +132,11 @@ def token_slots(features: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
     return [SLOTS + (((features[i] ^ own) + np.uint64(i)) * MIX >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for i in (0, 1)]
 
 
-def _joined(coder: Coder, texts) -> tuple[np.ndarray, np.ndarray]:
-    found = [coder.codes(text) for text in texts]
-    starts = np.cumsum([0] + [len(x) for x in found[:-1]])
-    return np.array([code for own in found for code in own], np.uint64), starts
-
-
 def train_round(texts: DataFrame, text_col: str, model: Model, turn: int, rate: float = 0.3) -> np.ndarray:
     """One pass over the texts: each task updates weights of its own, then changes are averaged per feature."""
     def make():
-        coder = Coder()
-
         def work(values):
-            codes, starts = _joined(coder, values)
+            codes, starts = token_codes(values)
             features, (_, places) = context(codes, starts), model.look_up(codes)
             chosen = np.flatnonzero((codes * MIX + np.arange(len(codes), dtype=np.uint64)) * MIX >> np.uint64(32)
                                     & np.uint64(SAMPLED - 1) == np.uint64(turn % SAMPLED))
@@ -201,10 +185,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_i
     Repeated rows each get a row.
     """
     def make():
-        coder = Coder()
-
         def work(keys, rows, texts):
-            codes, starts = _joined(coder, texts)
+            codes, starts = token_codes(texts)
             features, (known, places) = context(codes, starts), model.look_up(codes)
             logs = np.concatenate([model.log_probabilities(features[:, at:at + BATCH], places[at:at + BATCH])
                                    for at in range(0, len(codes), BATCH)]).astype(np.float64) / math.log(10)

@@ -14,50 +14,35 @@ document with a smaller id is removed. Three steps keep the data that moves smal
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from faultlens.llm.batches import map_columns, read_table
+from faultlens.llm.words import chunks, group_codes, sliding_min, word_codes
 
 WINDOW = 13
-ANCHOR = 5  # words
+ANCHOR = 6  # words
 BITMAP_BITS = 27  # 16 MB
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(31)) * MIX
-    return values ^ values >> np.uint64(29)
+class Windows:
+    """Window hashes and anchors of the texts of one chunk."""
 
+    def __init__(self, texts: list[bytes], window: int):
+        codes, firsts = word_codes(texts)
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.append(firsts, len(codes))))
+        count = max(0, len(codes) - window + 1)
+        self.inside = owner[:count] == owner[window - 1:]  # the others reach into the next text
+        self.owner, self.codes, self.window = owner[:count], codes, window
 
-class WordWindows:
-    """Word codes, window hashes and anchors of texts; remembers the code of each word."""
+    def hashes(self) -> np.ndarray:
+        return group_codes(self.codes, self.window)
 
-    def __init__(self, window: int = WINDOW):
-        self.window, self.known = window, {}
-
-    def codes(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > 500_000:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh64_intdigest(word)
-        return np.array([self.known[word] for word in words], np.uint64)
-
-    def groups(self, codes: np.ndarray, size: int) -> np.ndarray:
-        """Hash of the word group of this size at each position."""
-        count = max(0, len(codes) - size + 1)
-        total = np.full(count, size, np.uint64)
-        for i in range(size):
-            total = total * MIX + codes[i:i + count]
-        return _mixed(total)
-
-    def anchors(self, codes: np.ndarray) -> np.ndarray:
+    def anchors(self) -> np.ndarray:
         """The smallest hash of a shorter word group in each window."""
-        if len(codes) < self.window:
-            return np.empty(0, np.uint64)
         small = min(ANCHOR, self.window)
-        inside = np.lib.stride_tricks.sliding_window_view(self.groups(codes, small), self.window - small + 1)
-        return inside.min(axis=1)
+        if not len(self.inside):
+            return np.empty(0, np.uint64)
+        return sliding_min(group_codes(self.codes, small), self.window - small + 1)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -68,11 +53,15 @@ def words_of(text: str | None) -> list[bytes]:
 def shared_anchors(docs: DataFrame, window: int) -> np.ndarray:
     """Bitmap of the anchors that occur under at least two ids."""
     def make():
-        hasher = WordWindows(window)
-
         def work(keys, texts):
-            found = [np.unique(hasher.anchors(hasher.codes(words_of(text)))) for text in texts]
-            return np.concatenate(found).view(np.int64), np.repeat(keys, [len(x) for x in found])
+            keys, out = np.array(keys, np.int64), []
+            for first, chunk in chunks(texts):
+                own = Windows(chunk, window)
+                anchors, ids = own.anchors()[own.inside], keys[first + own.owner[own.inside]]
+                new = np.ones(len(ids), bool)  # neighbouring windows mostly share their anchor
+                new[1:] = (anchors[1:] != anchors[:-1]) | (ids[1:] != ids[:-1])
+                out.append((anchors[new].view(np.int64), ids[new]))
+            return [np.concatenate(column) for column in zip(*out)]
         return work
 
     anchors = map_columns(docs, ["id", "text"], "anchor bigint, id bigint", make)
@@ -90,21 +79,23 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     bitmap = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window))
 
     def make():
-        hasher, bits = WordWindows(window), bitmap.value
+        bits = bitmap.value
 
         def work(keys, texts):
-            out = []
-            for text in texts:
-                codes = hasher.codes(words_of(text))
-                place = hasher.anchors(codes) >> np.uint64(64 - BITMAP_BITS)
+            keys, out = np.array(keys, np.int64), []
+            for first, chunk in chunks(texts):
+                own = Windows(chunk, window)
+                place = own.anchors() >> np.uint64(64 - BITMAP_BITS)
                 maybe = bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)
-                out.append(np.unique(hasher.groups(codes, window)[maybe.astype(bool)]) if maybe.any() else np.empty(0, np.uint64))
-            return np.concatenate(out).view(np.int64), np.repeat(keys, [len(x) for x in out])
+                maybe = own.inside & maybe.astype(bool)
+                hashes = own.hashes()[maybe] if maybe.any() else np.empty(0, np.uint64)
+                out.append((hashes.view(np.int64), keys[first + own.owner[maybe]]))
+            return [np.concatenate(column) for column in zip(*out)]
         return work
 
     windows = map_columns(docs, ["id", "text"], "window bigint, id bigint", make)
-    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    return windows.join(first.select("window", "first"), "window").filter("id > first").groupBy("id").agg(
+    first = windows.groupBy("window").agg(F.min("id").alias("first"))
+    return windows.join(first, "window").filter("id > first").groupBy("id").agg(
         F.collect_set("window").alias("repeats"))
 
 
@@ -119,15 +110,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeats = repeated_windows(rows.dropna(), window)
 
     def make():
-        hasher = WordWindows(window)
-
         def work(keys, texts, repeats):
             n_words, n_removed, kept = [], [], []
             for text, own in zip(texts, repeats):
                 words = words_of(text)
                 n_words.append(len(words))
                 if own:
-                    hit = np.isin(hasher.groups(hasher.codes(words), window), np.array(own, np.int64).view(np.uint64))
+                    hit = np.isin(Windows([text.encode("utf-8", "surrogatepass")], window).hashes(),
+                                  np.array(own, np.int64).view(np.uint64))
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[:len(hit)] += hit
                     edges[window:window + len(hit)] -= hit
