@@ -41,7 +41,7 @@ def run_stamp_start(run_id: Column) -> Column:
         years=part(1, 4), months=part(5, 2), days=part(7, 2),
         hours=part(10, 2), mins=part(12, 2), secs=part(14, 2).cast("decimal(16,6)"),
     )
-    return F.when(ok, made)
+    return F.when(ok & (part(14, 2) < 60), made)
 
 
 def iso_text(ts: Column) -> Column:

@@ -168,7 +168,10 @@ def nominal_text(value: Column) -> Column:
     as_int = value.cast("decimal(38,0)").cast("string")
     plain = F.regexp_replace(F.regexp_replace(
         value.cast("string").try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(value.isNull(), F.lit(None).cast("string")).when(whole, as_int).otherwise(plain)
+    exact = plain.try_cast("double") == value  # else too many decimals: keep the exponent
+    shortest = F.regexp_replace(value.cast("string"), r"\.0E", "E")
+    return (F.when(value.isNull(), F.lit(None).cast("string")).when(whole, as_int)
+             .when(exact, plain).otherwise(shortest))
 
 
 def nominal_domains(frames: DataFrame, columns: list[str]) -> DataFrame:

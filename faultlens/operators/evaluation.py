@@ -167,11 +167,11 @@ def classification_summary(scored: DataFrame) -> DataFrame:
     by_pred = pairs.groupBy(*GROUP, F.col("predicted_class").alias("cls")).agg(
         F.sum("count").alias("n_pred"))
     chance = (by_actual.join(by_pred, GROUP + ["cls"])
-              .groupBy(*GROUP).agg(F.sum(F.col("n_label") * F.col("n_pred")).alias("agree_pairs")))
+              .groupBy(*GROUP).agg(F.sum(F.col("n_label").cast("double") * F.col("n_pred")).alias("agree_pairs")))
     out = per_row.join(chance, GROUP, "left")
     total = F.col("total").cast("double")
     po = F.col("correct") / total
-    pe = F.coalesce(F.col("agree_pairs"), F.lit(0)).cast("double") / (total * total)
+    pe = F.coalesce(F.col("agree_pairs"), F.lit(0.0)) / (total * total)
     return out.select(
         *GROUP, "total", "correct", (F.col("total") - F.col("correct")).alias("incorrect"),
         F.when(pe != 1.0, (po - pe) / (1.0 - pe)).alias("kappa"), "mae", "rmse",
@@ -219,6 +219,7 @@ def regression_summary(scored: DataFrame) -> DataFrame:
         F.avg(F.abs(e)).alias("mae"),
         F.sum(F.abs(e)).alias("sum_abs"),
         F.sum(e * e).alias("sum_sq"),
+        (F.min("label") < F.max("label")).alias("varies"),
     )
     # The absolute deviation from the mean needs the mean first: a second pass
     # joined on the group key (one row per group), not a window over whole runs.
@@ -226,14 +227,15 @@ def regression_summary(scored: DataFrame) -> DataFrame:
                   .groupBy(*GROUP)
                   .agg(F.sum(F.abs(F.col("label") - F.col("mean_label"))).alias("sum_abs_dev")))
     m = moments.join(spread, GROUP)
-    sum_sq_dev = F.col("var_l") * F.col("n")
+    # Rounding leaves a constant label with a tiny deviation, which is none.
+    sum_sq_dev = F.when(F.col("varies"), F.col("var_l") * F.col("n"))
     return m.select(
         *GROUP, "n",
-        F.when((F.col("var_p") > 0) & (F.col("var_l") > 0),
+        F.when((F.col("var_p") > 0) & (F.col("var_l") > 0) & F.col("varies"),
                F.col("cov") / F.sqrt(F.col("var_p") * F.col("var_l"))).alias("correlation"),
         "mae",
         F.sqrt(F.col("sum_sq") / F.col("n")).alias("rmse"),
-        _ratio(F.col("sum_abs"), F.col("sum_abs_dev")).alias("rae"),
+        _ratio(F.col("sum_abs"), F.when(F.col("varies"), F.col("sum_abs_dev"))).alias("rae"),
         F.sqrt(_ratio(F.col("sum_sq"), sum_sq_dev)).alias("rrse"),
     )
 
@@ -341,13 +343,14 @@ FROM c JOIN t USING (run_id, predictor)
 def _auc_from_cumulative(c: DataFrame, group: list[str]) -> DataFrame:
     """Area under ROC with ties counting half, from per-score cumulative counts."""
     neg_below = F.col("total_neg") - F.col("neg_ge")
-    wins = F.col("pos") * neg_below + F.col("pos") * F.col("neg") * 0.5
+    pos = F.col("pos").cast("double")
+    wins = pos * neg_below + pos * F.col("neg") * 0.5
     return (c.groupBy(*group)
              .agg(F.first("total_pos").alias("positives"), F.first("total_neg").alias("negatives"),
-                  F.sum(wins.cast("double")).alias("wins"))
+                  F.sum(wins).alias("wins"))
              .select(*group, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
                      F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                            F.col("wins") / (F.col("positives") * F.col("negatives"))).alias("auc")))
+                            F.col("wins") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc")))
 
 
 def roc_auc(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:

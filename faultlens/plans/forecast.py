@@ -57,13 +57,12 @@ def _persist(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Dat
     Iterative learners run one or more jobs per iteration over the cached
     table; tiny partitions multiply the task overhead of every pass, so the
     table is coalesced to about ``rows_per_partition`` rows per partition
-    (never more partitions than it has).
+    (never more partitions than it has). The table is built once: its rows are
+    counted in the cache, and the coalesced view reads from there.
     """
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    if wanted < df.rdd.getNumPartitions():
-        df = df.coalesce(wanted)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = max(1, -(-df.count() // rows_per_partition))
+    return df.coalesce(wanted)
 
 
 # --------------------------------------------------------------------------- drives
@@ -285,7 +284,7 @@ def train_learners(table: DataFrame, names: list[str], num_classes: int = 2) ->
         try:
             return TrainedLearner(name, "trained", rows, registry.build(name, ctx).fit(cached))
         except Exception as exc:  # one learner's failure is reported and the others go on
-            return TrainedLearner(name, "failed", None, message=f"{type(exc).__name__}: {exc}"[:500])
+            return TrainedLearner(name, "failed", None, message=f"{type(exc).__name__}: {exc}")
 
     # Learners are fitted from concurrent driver threads, as in ``fit_concurrently``.
     inherit = inheritable_thread_target(cached.sparkSession)

@@ -76,8 +76,9 @@ def ingest_batch(batch: DataFrame, meters: DataFrame, paths: IngestPaths) -> Non
     good = (flagged.where(F.col("reason").isNull()).dropDuplicates(["sample_id"])
                    .withColumn("day", F.to_date("timestamp")).select(*CLEAN_COLUMNS))
     stored = spark.read.schema(CLEAN_SCHEMA).parquet(paths.clean)
-    days = good.select("day").distinct()
-    already = stored.join(days, "day", "left_semi").select("day", "sample_id")
+    # A batch spans few days; as literals they prune the stored partitions that are read.
+    days = [row["day"] for row in good.select("day").distinct().collect()]
+    already = stored.where(F.col("day").isin(days) | F.col("day").isNull()).select("day", "sample_id")
     good.join(already, ["day", "sample_id"], "left_anti") \
         .write.mode("append").partitionBy("day").parquet(paths.clean)
     bad = flagged.where(F.col("reason").isNotNull()).dropDuplicates(["sample_id"])

@@ -21,7 +21,7 @@ from faultlens.plans import filter_chain as fch
 from faultlens.plans import forecast as fc
 from faultlens.session import fresh_dir
 from faultlens.sources import arff
-from faultlens.sources.tables import read_table
+from faultlens.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -263,7 +263,6 @@ def results_sink(spark, tables_dir):
 
 def settings_sink(spark, tables_dir):
     from faultlens.plans import sinks
-    from faultlens.sources.tables import table_path
     path = fresh_dir(spark, "settings")
     raw = _t(spark, tables_dir, "drive_frames")
     prepared = fch.filter_chain(raw, _t(spark, tables_dir, "experiment_steps"), "indicators")
@@ -280,18 +279,22 @@ def timing_table_sink(spark, tables_dir):
 
 # ------------------------------------------------------------------ ingestion and streams
 
+def _arrivals(tables_dir, name):
+    """A table's files for a stream: the pattern matches both a single file and a folder of part files."""
+    return table_path(tables_dir, name) + "*"
+
+
 def ingest_meter_samples(spark, tables_dir):
     from faultlens.plans import ingest
     paths = ingest.IngestPaths.under(fresh_dir(spark, "ingest"))
-    ingest.run_ingest(spark, tables_dir, _t(spark, tables_dir, "meters"), paths, pattern="meter_samples.parquet")
+    ingest.run_ingest(spark, _arrivals(tables_dir, "meter_samples"), _t(spark, tables_dir, "meters"), paths)
     return ingest.read_clean(spark, paths)
 
 
 def stream_meter_buckets(spark, tables_dir):
     from faultlens.streaming import buckets
     root = fresh_dir(spark, "meter_buckets")
-    buckets.run_bucket_stream(spark, tables_dir, f"{root}/updates", f"{root}/_checkpoint",
-                              pattern="meter_samples.parquet")
+    buckets.run_bucket_stream(spark, _arrivals(tables_dir, "meter_samples"), f"{root}/updates", f"{root}/_checkpoint")
     return buckets.current_buckets(spark, f"{root}/updates")
 
 
@@ -299,8 +302,7 @@ def stream_failure_alerts(spark, tables_dir):
     from faultlens.streaming import alerts
     root = fresh_dir(spark, "failure_alerts")
     model = alerts.fit_failure_model(_t(spark, tables_dir, "drive_frames"))
-    alerts.run_alert_stream(spark, tables_dir, model, f"{root}/alerts", f"{root}/_checkpoint",
-                            pattern="drive_frames.parquet")
+    alerts.run_alert_stream(spark, _arrivals(tables_dir, "drive_frames"), model, f"{root}/alerts", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/alerts")
 
 
@@ -311,7 +313,6 @@ EXPERIMENT_LEARNERS = ["ZEROR", "NBC", "J48", "LOG"]
 
 def run_experiment(spark, tables_dir):
     from faultlens.plans import experiment
-    from faultlens.sources.tables import table_path
     result = experiment.run_experiment(
         _t(spark, tables_dir, "drive_frames"), _t(spark, tables_dir, "experiment_steps"), "indicators",
         EXPERIMENT_LEARNERS, fresh_dir(spark, "experiments"), data_path=table_path(tables_dir, "drive_frames"))

@@ -25,12 +25,15 @@ def fit_failure_model(frames: DataFrame, horizon: float = 168.0, smoothing: floa
 
 
 def alerts(frames: DataFrame, model: NaiveBayesModel, horizon: float = 168.0) -> DataFrame:
-    """Frames predicted to fail within the horizon, as notification rows (works on streams)."""
+    """Frames predicted to fail within the horizon, one notification each (works on streams).
+
+    A frame that is delivered again isn't alerted again; a stream keeps the keys of alerted frames for that.
+    """
     complete = F.lit(True)
     for c in INDICATORS:
         complete = complete & F.col(c).isNotNull()
     scored = model.transform(assemble(frames.where(complete), INDICATORS))
-    return (scored.where(F.col("prediction") == 1.0)
+    return (scored.where(F.col("prediction") == 1.0).dropDuplicates(["serial", "frame"])
                   .select("serial", "frame", "hours",
                           F.get(vector_to_array("probability"), 1).alias("failure_probability"),
                           F.format_string("drive %s may fail within %.0f hours (frame %.0f)",
