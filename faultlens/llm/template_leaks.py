@@ -23,56 +23,60 @@ WORD = re.compile(r"\w+(?:[.,]\d+)*|[.!?](?=\s|$)")
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t lb oz ml l gal s min h hr hrs day days week weeks month months "
                   "year years minutes hours seconds kmh mph usd eur dollars euros cents percent metres meters "
                   "kilometres kilometers miles litres liters grams kilograms pounds degrees".split())
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+END, PLAIN, NUMBER, UNIT, CAPITAL = range(5)  # what a word can be, wherever it stands
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def template(text: str | None) -> tuple[list[str], list[str]]:
-    """Template words and the original words behind them.
+class Vocabulary(dict):
+    """Numbers words as they come, and keeps the kind and the hash of each in arrays."""
+
+    def __init__(self, size: int = 1 << 19):
+        super().__init__()
+        self.kinds, self.codes = np.zeros(size, np.int8), np.zeros(size, np.uint64)
+
+    def __missing__(self, word: str) -> int:
+        number = len(self)
+        if number == len(self.kinds):
+            self.kinds, self.codes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.kinds, self.codes))
+        self.kinds[number] = (END if word in ".!?" else NUMBER if word[0].isdigit() else UNIT if word.lower() in UNITS
+                              else CAPITAL if word[0].isupper() and word[1:].islower() else PLAIN)
+        self.codes[number] = xxhash.xxh64_intdigest(word.lower())
+        self[word] = number
+        return number
 
-    A capitalised word counts as a name unless it begins a sentence or every word around is capitalised.
-    """
-    words, originals, first = [], [], True
-    for word in WORD.findall(text or ""):
-        if word in ".!?":
-            first = True
-            continue
-        if word[0].isdigit():
-            kind = NUMBER
-        elif words and words[-1] == NUMBER and word.lower() in UNITS:
-            kind = UNIT
-        elif not first and word[0].isupper() and word[1:].islower():
-            kind = NAME
-        else:
-            kind = word.lower()
-        words.append(kind)
-        originals.append(word)
-        first = False
-    return words, originals
-
-
-class Windows:
-    """Hashes the template windows of texts; remembers the hash of each word."""
+
+class Templates:
+    """Hashes the template windows of texts."""
 
     def __init__(self):
-        self.codes: dict[str, int] = {}
-
-    def hashes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the window at each position, and whether it has enough plain words."""
-        if len(words) < WINDOW:
-            return np.empty(0, np.uint64), np.empty(0, bool)
-        if len(self.codes) > 500_000:
-            self.codes.clear()
-        for word in set(words).difference(self.codes):
-            self.codes[word] = xxhash.xxh64_intdigest(word)
-        codes = np.array([self.codes[word] for word in words], np.uint64)
-        count = len(words) - WINDOW + 1
+        self.known = Vocabulary()
+
+    def windows(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word numbers and slots of a text; the hash of each window, and whether it has enough plain words.
+
+        Numbers, units after a number, and capitalised words that don't begin a sentence are slots. A
+        placeholder's hash is that of its kind.
+        """
+        if len(self.known) > 500_000:
+            self.known = Vocabulary()
+        words = WORD.findall(text or "")
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        kinds = self.known.kinds[numbers]
+        first = np.ones(len(words), bool)
+        first[1:] = kinds[:-1] == END
+        inside = kinds != END
+        numbers, kinds, first = numbers[inside], kinds[inside], first[inside]
+        counted = np.zeros(len(kinds), bool)
+        counted[1:] = kinds[:-1] == NUMBER
+        slots = (kinds == NUMBER) | (kinds == UNIT) & counted | (kinds == CAPITAL) & ~first
+        codes = np.where(slots, kinds.astype(np.uint64), self.known.codes[numbers])
+        count = max(0, len(codes) - WINDOW + 1)
         total = np.zeros(count, np.uint64)
-        for i in range(WINDOW):
+        for i in range(WINDOW if count else 0):
             total = total * MIX + codes[i:i + count]
-        total ^= total >> np.uint64(29)
-        slots = np.cumsum(np.concatenate(([0], [word[0] == "<" for word in words])))
-        return total * MIX, WINDOW - (slots[WINDOW:] - slots[:-WINDOW]) >= LEAST_PLAIN
+        total = (total ^ total >> np.uint64(29)) * MIX
+        filled = np.cumsum(np.concatenate(([0], slots)))
+        return numbers, slots, total, WINDOW - (filled[WINDOW:] - filled[:count]) >= LEAST_PLAIN
 
 
 def windows(texts: DataFrame, id_col: str, text_col: str, wanted: np.ndarray | None = None) -> DataFrame:
@@ -80,20 +84,22 @@ def windows(texts: DataFrame, id_col: str, text_col: str, wanted: np.ndarray | N
     kind = texts.schema[id_col].dataType.simpleString()
 
     def make():
-        hasher = Windows()
+        templates = Templates()
 
         def work(keys, values):
             out = [[], [], [], []]
             for key, text in zip(keys, values):
-                words, originals = template(text)
-                found, keep = hasher.hashes(words)
+                numbers, slots, found, keep = templates.windows(text)
                 if wanted is not None:
                     keep = keep & wanted[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                for at in np.flatnonzero(keep).tolist():
+                out[2].append(found[keep])
+                places = np.flatnonzero(keep).tolist()
+                if places:
+                    words = [word for word in WORD.findall(text) if word not in ".!?"]
+                for at in places:
                     out[0].append(key)
                     out[1].append(at)
-                    out[3].append([o.lower() for w, o in zip(words[at:at + WINDOW], originals[at:at + WINDOW]) if w[0] == "<"])
-                out[2].append(found[keep])
+                    out[3].append([words[at + i].lower() for i in np.flatnonzero(slots[at:at + WINDOW])])
             out[2] = np.concatenate(out[2]).view(np.int64)
             return out
         return work
