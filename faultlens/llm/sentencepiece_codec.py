@@ -34,7 +34,7 @@ class PieceCodec:
     raises ValueError for others.
     """
 
-    def __init__(self, model: bytes, cached_units: int = 300_000):
+    def __init__(self, model: bytes, cached_units: int = 200_000):
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         rules = proto.normalizer_spec
@@ -104,7 +104,7 @@ class PieceCodec:
 
     def fit(self, left: str, right: str) -> bool:
         """Whether two neighbours (or a first piece, with an empty left) come out of a merge unchanged."""
-        if len(self.fits) > 500_000:
+        if len(self.fits) > 300_000:
             self.fits.clear()
         fit = self.fits[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return fit
