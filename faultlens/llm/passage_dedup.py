@@ -9,11 +9,14 @@ document with a smaller id is removed. Three steps keep the data that moves smal
 2. Such anchors set bits in a bitmap of fixed size, which every task gets. Tasks emit the hashes of
    windows whose anchor's bit is set. A full bitmap lets more windows through, and never drops one.
 3. The smallest document id of each emitted window decides, per document, which windows are repeats.
+
+Texts are compressed before they are shuffled to their repeats.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from faultlens.llm.batches import map_columns, read_table
@@ -45,11 +48,6 @@ class Windows:
         return sliding_min(group_codes(self.codes, small), self.window - small + 1)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """What ASCII white space separates."""
-    return (text or "").encode("utf-8", "surrogatepass").split()
-
-
 def shared_anchors(docs: DataFrame, window: int) -> np.ndarray:
     """Bitmap of the anchors that occur under at least two ids."""
     def make():
@@ -99,6 +97,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         F.collect_set("window").alias("repeats"))
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """(id, data): each text's UTF-8 bytes, compressed; a null text is an empty one."""
+    def make():
+        compress = zstandard.ZstdCompressor(level=3).compress
+        return lambda keys, texts: (keys, [compress((text or "").encode("utf-8", "surrogatepass")) for text in texts])
+
+    return map_columns(docs, ["id", "text"], "id bigint, data binary", make)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """(id, n_words, n_removed, kept): every row's text without passages that smaller ids have.
 
@@ -110,13 +117,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeats = repeated_windows(rows.dropna(), window)
 
     def make():
+        decompress = zstandard.ZstdDecompressor().decompress
+
         def work(keys, texts, repeats):
             n_words, n_removed, kept = [], [], []
-            for text, own in zip(texts, repeats):
-                words = words_of(text)
+            for text, own in zip(map(decompress, texts), repeats):
+                words = text.split()
                 n_words.append(len(words))
                 if own:
-                    hit = np.isin(Windows([text.encode("utf-8", "surrogatepass")], window).hashes(),
+                    hit = np.isin(Windows([text], window).hashes(),
                                   np.array(own, np.int64).view(np.uint64))
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[:len(hit)] += hit
@@ -127,7 +136,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             return keys, n_words, n_removed, kept
         return work
 
-    return map_columns(rows.join(repeats, "id", "left"), ["id", "text", "repeats"],
+    return map_columns(compressed(rows).join(repeats, "id", "left"), ["id", "data", "repeats"],
                        f"{id_col} bigint, n_words bigint, n_removed bigint, kept string", make)
 
 
