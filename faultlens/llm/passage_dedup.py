@@ -65,10 +65,11 @@ def shared_anchors(docs: DataFrame, window: int) -> np.ndarray:
     anchors = map_columns(docs, ["id", "text"], "anchor bigint, id bigint", make)
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b")
     bit = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
-    rows = shared.select(F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 AS int))").alias("bit"))
-    packed = rows.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    rows = shared.select(F.shiftright(bit, 6).alias("at"), F.expr(
+        f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 AS int))").alias("bit"))
+    packed = rows.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[packed["at"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64)
+    bitmap[packed["at"].to_numpy()] = packed["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
