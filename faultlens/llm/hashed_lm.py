@@ -157,7 +157,7 @@ def train_round(texts: DataFrame, text_col: str, model: Model, turn: int, rate:
 
     changes = map_columns(texts, [text_col], "slot int, uses double, change array<float>", make)
     columns = [(F.sum(F.col("change")[i] * F.col("uses")) / F.sum("uses")).cast("float").alias(f"c{i}") for i in range(WIDTH)]
-    mean = changes.groupBy("slot").agg(*columns).toPandas()
+    mean = changes.groupBy("slot").agg(*columns).toArrow().to_pandas()
     weights = model.weights.copy()
     weights[mean["slot"].to_numpy(np.int64)] += mean.drop(columns="slot").to_numpy(np.float32)
     return weights
@@ -167,7 +167,7 @@ def fit(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     """A trained model and the exact token counts (code, n) of the texts."""
     counts = saved(count_tokens(texts, text_col), "token-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "code").limit(SENT_COUNTS).toPandas()
+    top = counts.orderBy(F.desc("n"), "code").limit(SENT_COUNTS).toArrow().to_pandas()
     top["place"] = np.where(np.arange(len(top)) < CLASSES * CLASS_SIZE, np.arange(len(top)), -1)
     top["unsigned"] = top["code"].to_numpy(np.int64).view(np.uint64)
     top = top.sort_values("unsigned")

@@ -115,7 +115,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     count once per window position. ``changed_slots`` is true if a number, name or unit was replaced.
     """
     items = windows(benchmark, item_col, item_text_col).dropna(subset=["id"]).distinct()
-    some = items.select("window").distinct().limit(FILTER_WINDOWS + 1).toPandas()["window"].to_numpy()
+    some = items.select("window").distinct().limit(FILTER_WINDOWS + 1).toArrow()["window"].to_numpy()
     wanted = None
     if len(some) <= FILTER_WINDOWS:
         wanted = np.zeros(1 << FILTER_BITS, bool)
