@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -51,8 +53,9 @@ def _forecast_report(counts: DataFrame, keys: list[str]) -> DataFrame:
 ROWS_PER_PARTITION = 500_000
 
 
-def _persist(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist a training table in partitions sized by its row count.
+@contextmanager
+def _persisted(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Iterator[DataFrame]:
+    """A training table, cached in partitions sized by its row count until the block ends.
 
     Iterative learners run one or more jobs per iteration over the cached
     table; tiny partitions multiply the task overhead of every pass, so the
@@ -60,9 +63,16 @@ def _persist(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Dat
     (never more partitions than it has). The table is built once: its rows are
     counted in the cache, and the coalesced view reads from there.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    wanted = max(1, -(-df.count() // rows_per_partition))
-    return df.coalesce(wanted)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached.coalesce(max(1, -(-cached.count() // rows_per_partition)))
+    finally:
+        cached.unpersist()
+
+
+def _finished(report: DataFrame) -> DataFrame:
+    """A report of a few rows, computed now so that the tables behind it can be released."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
 # --------------------------------------------------------------------------- drives
@@ -79,12 +89,12 @@ def drive_training_table(frames: DataFrame, horizon: float = 168.0, seed: int =
 def drive_failure_forecast(frames: DataFrame, horizon: float = 168.0, smoothing: float = 0.7) -> DataFrame:
     """Multinomial naive Bayes on the 25 indicators, hold-out by drive; one row of counts and rates."""
     from pyspark.ml.classification import NaiveBayes
-    table = _persist(drive_training_table(frames, horizon))
-    model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(table.where("side = 'train'"))
-    scored = model.transform(table.where("side = 'test'"))
-    counts = confusion_counts(scored, [])
-    return _forecast_report(counts, []).select(
-        F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr")
+    with _persisted(drive_training_table(frames, horizon)) as table:
+        model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(table.where("side = 'train'"))
+        scored = model.transform(table.where("side = 'test'"))
+        counts = confusion_counts(scored, [])
+        return _finished(_forecast_report(counts, []).select(
+            F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr"))
 
 
 def _nb_oracle(rows_sql: str, features: list[str], test_when: str, smoothing: float = 0.7) -> str:
@@ -179,20 +189,20 @@ def events_training_table(events: DataFrame, horizon_hours: float = 24.0, seed:
 def events_error_forecast(events: DataFrame, horizon_hours: float = 24.0, smoothing: float = 0.7) -> DataFrame:
     """Multinomial naive Bayes on (value, k) with a hashed hold-out split; counts and accuracy."""
     from pyspark.ml.classification import NaiveBayes
-    table = _persist(events_training_table(events, horizon_hours))
-    train = table.where("side = 'train'")
-    model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(train)
-    # Both sides are scored so that the training-row count and the test confusion
-    # counts come from one aggregation (scoring naive Bayes is a dot product).
-    scored = model.transform(table)
-    test, y, p = F.col("side") == "test", F.col("label"), F.col("prediction")
-    counts = scored.agg(
-        F.count_if(~test).alias("train_rows"), F.count_if(test).alias("test_rows"),
-        F.count_if(test & (y == 1) & (p == 1)).alias("tp"), F.count_if(test & (y == 0) & (p == 1)).alias("fp"),
-        F.count_if(test & (y == 1) & (p == 0)).alias("fn"), F.count_if(test & (y == 0) & (p == 0)).alias("tn"))
-    return counts.select(
-        F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn",
-        F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("test_rows").cast("double")).alias("accuracy"))
+    with _persisted(events_training_table(events, horizon_hours)) as table:
+        train = table.where("side = 'train'")
+        model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(train)
+        # Both sides are scored so that the training-row count and the test confusion
+        # counts come from one aggregation (scoring naive Bayes is a dot product).
+        scored = model.transform(table)
+        test, y, p = F.col("side") == "test", F.col("label"), F.col("prediction")
+        counts = scored.agg(
+            F.count_if(~test).alias("train_rows"), F.count_if(test).alias("test_rows"),
+            F.count_if(test & (y == 1) & (p == 1)).alias("tp"), F.count_if(test & (y == 0) & (p == 1)).alias("fp"),
+            F.count_if(test & (y == 1) & (p == 0)).alias("fn"), F.count_if(test & (y == 0) & (p == 0)).alias("tn"))
+        return _finished(counts.select(
+            F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn",
+            F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("test_rows").cast("double")).alias("accuracy")))
 
 
 EVENTS_ROWS_SQL = """
@@ -221,15 +231,16 @@ FROM pred
 MAX_CONCURRENT_FITS = 16
 
 
-def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]],
-                     parallelism: int | None = None) -> dict[object, object]:
+def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]], parallelism: int | None = None,
+                     failures: dict[object, Exception] | None = None) -> dict[object, object]:
     """Fit several estimators, each on its own (cached) table, from concurrent driver threads.
 
     Each fit is a sequence of small Spark jobs (one or more per iteration or
     tree level); run one after another, the cluster idles between them. Like
     ``pyspark.ml.tuning``'s ``parallelism``, the fits are submitted from a
     thread pool so their jobs interleave on the executors. Results keep the
-    order and keys of ``fits``.
+    order and keys of ``fits``. A failing fit raises its error, or with ``failures``
+    is noted there while the others go on.
     """
     keys = list(fits)
     if not keys:
@@ -238,21 +249,23 @@ def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]],
     inherit = inheritable_thread_target(fits[keys[0]][1].sparkSession)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {key: pool.submit(inherit(fits[key][0].fit), fits[key][1]) for key in keys}
-        return {key: futures[key].result() for key in keys}
+        if failures is not None:
+            failures.update({key: futures[key].exception() for key in keys if futures[key].exception()})
+        return {key: futures[key].result() for key in keys if key not in (failures or ())}
 
 
 def holdout_comparison(frames: DataFrame, horizon: float = 168.0, parallelism: int | None = None) -> DataFrame:
     """The seven hold-out classifiers on one drive split; one row of counts and rates per model."""
-    table = _persist(drive_training_table(frames, horizon))
-    train, test = table.where("side = 'train'"), table.where("side = 'test'")
-    models = fit_concurrently({name: (est, train) for name, est in registry.hold_out_models().items()},
-                              parallelism)
-    scored = None
-    for name, model in models.items():
-        part = model.transform(test).select(F.lit(name).alias("model"), "label", "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    return _forecast_report(confusion_counts(scored, ["model"]), ["model"]).select(
-        "model", F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr")
+    with _persisted(drive_training_table(frames, horizon)) as table:
+        train, test = table.where("side = 'train'"), table.where("side = 'test'")
+        models = fit_concurrently({name: (est, train) for name, est in registry.hold_out_models().items()},
+                                  parallelism)
+        scored = None
+        for name, model in models.items():
+            part = model.transform(test).select(F.lit(name).alias("model"), "label", "prediction")
+            scored = part if scored is None else scored.unionByName(part)
+        return _finished(_forecast_report(confusion_counts(scored, ["model"]), ["model"]).select(
+            "model", F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr"))
 
 
 @dataclass
@@ -271,26 +284,26 @@ def train_learners(table: DataFrame, names: list[str], num_classes: int = 2) ->
     """
     if not names:
         raise ValueError("no learners requested")
-    cached = _persist(table.select(FEATURES, "label"))
-    rows = cached.count()
-    if rows == 0:
-        cached.unpersist()
-        raise ValueError("the training table is empty")
-    width = len(cached.first()[FEATURES])
-    ctx = registry.Context(features=width, classes=num_classes, rows=rows)
-    def train(name: str) -> TrainedLearner:
-        if name not in registry.CATALOGUE and name not in registry.UNAVAILABLE:
-            return TrainedLearner(name, "unknown", None, message="not a known learner name")
-        try:
-            return TrainedLearner(name, "trained", rows, registry.build(name, ctx).fit(cached))
-        except Exception as exc:  # one learner's failure is reported and the others go on
-            return TrainedLearner(name, "failed", None, message=f"{type(exc).__name__}: {exc}")
-
-    # Learners are fitted from concurrent driver threads, as in ``fit_concurrently``.
-    inherit = inheritable_thread_target(cached.sparkSession)
-    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FITS, len(names)))) as pool:
-        futures = [pool.submit(inherit(train), name) for name in names]
-        return [f.result() for f in futures]
+    with _persisted(table.select(FEATURES, "label")) as cached:
+        rows = cached.count()
+        if rows == 0:
+            raise ValueError("the training table is empty")
+        width = len(cached.first()[FEATURES])
+        ctx = registry.Context(features=width, classes=num_classes, rows=rows)
+
+        def train(name: str) -> TrainedLearner:
+            if name not in registry.CATALOGUE and name not in registry.UNAVAILABLE:
+                return TrainedLearner(name, "unknown", None, message="not a known learner name")
+            try:
+                return TrainedLearner(name, "trained", rows, registry.build(name, ctx).fit(cached))
+            except Exception as exc:  # one learner's failure is reported and the others go on
+                return TrainedLearner(name, "failed", None, message=f"{type(exc).__name__}: {exc}")
+
+        # Learners are fitted from concurrent driver threads, as in ``fit_concurrently``.
+        inherit = inheritable_thread_target(cached.sparkSession)
+        with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FITS, len(names)))) as pool:
+            futures = [pool.submit(inherit(train), name) for name in names]
+            return [f.result() for f in futures]
 
 
 TRAIN_REQUEST = ["ZEROR", "NBC", "J48", "M5P", "nbc", "XYZ"]
@@ -310,24 +323,24 @@ SAVE_LOAD_PREDICTORS = ["multinomial_nb", "decision_tree", "random_forest", "log
 
 def model_save_load(frames: DataFrame, folder: str, predictors: list[str] | None = None) -> DataFrame:
     """Fit, save, reload and re-score each model; count rows whose scores differ after reload."""
-    table = _persist(drive_training_table(frames))
-    models = registry.hold_out_models()
-    scored = None
-    for name in predictors or SAVE_LOAD_PREDICTORS:
-        fitted = Pipeline(stages=[models[name]]).fit(table)
-        path = f"{folder}/{name}"
-        fitted.write().save(path)
-        loaded = PipelineModel.load(path)
-        a = fitted.transform(table).select("serial", "frame", F.col("prediction").alias("p1"),
-                                           vector_to_array("probability").alias("q1"))
-        b = loaded.transform(table).select("serial", "frame", F.col("prediction").alias("p2"),
-                                           vector_to_array("probability").alias("q2"))
-        both = a.join(b, ["serial", "frame"], "full")
-        differs = ~(F.col("p1").eqNullSafe(F.col("p2")) & F.col("q1").eqNullSafe(F.col("q2")))
-        part = both.groupBy().agg(F.count("*").alias("rows_scored"), F.count_if(differs).alias("differing"))
-        part = part.select(F.lit(name).alias("predictor"), "rows_scored", "differing")
-        scored = part if scored is None else scored.unionByName(part)
-    return scored
+    with _persisted(drive_training_table(frames)) as table:
+        models = registry.hold_out_models()
+        scored = None
+        for name in predictors or SAVE_LOAD_PREDICTORS:
+            fitted = Pipeline(stages=[models[name]]).fit(table)
+            path = f"{folder}/{name}"
+            fitted.write().save(path)
+            loaded = PipelineModel.load(path)
+            both = fitted.transform(table).select(FEATURES, F.col("prediction").alias("p1"),
+                                                  vector_to_array("probability").alias("q1"))
+            # The loaded model scores the same rows, so nothing has to be joined.
+            both = loaded.transform(both).select("p1", "q1", F.col("prediction").alias("p2"),
+                                                 vector_to_array("probability").alias("q2"))
+            differs = ~(F.col("p1").eqNullSafe(F.col("p2")) & F.col("q1").eqNullSafe(F.col("q2")))
+            part = both.groupBy().agg(F.count("*").alias("rows_scored"), F.count_if(differs).alias("differing"))
+            part = part.select(F.lit(name).alias("predictor"), "rows_scored", "differing")
+            scored = part if scored is None else scored.unionByName(part)
+        return _finished(scored)
 
 
 COST_LEARNERS = ["ZEROR", "NBC", "NBM", "J48", "LOG", "RF"]
@@ -343,23 +356,22 @@ def predictor_cost(table: DataFrame, names: list[str] | None = None, rounds: int
     """
     names = names or COST_LEARNERS
     run_id = run_id or time.strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:6]
-    cached = _persist(table.select(FEATURES, "label"))
-    rows = cached.count()
-    width = len(cached.first()[FEATURES])
-    ctx = registry.Context(features=width, classes=2, rows=rows)
-    records = []
-    for rnd in range(1, rounds + 1):
-        for name in names:
-            try:
-                est = registry.build(name, ctx)
-                t0 = time.perf_counter()
-                model = est.fit(cached)
-                t1 = time.perf_counter()
-                model.transform(cached).write.format("noop").mode("overwrite").save()
-                t2 = time.perf_counter()
-                records += [(run_id, name, rnd, "train", t1 - t0), (run_id, name, rnd, "score", t2 - t1)]
-            except Exception:  # a failed round is recorded as a missing time
-                records += [(run_id, name, rnd, "train", None), (run_id, name, rnd, "score", None)]
-    cached.unpersist()
+    with _persisted(table.select(FEATURES, "label")) as cached:
+        rows = cached.count()
+        width = len(cached.first()[FEATURES])
+        ctx = registry.Context(features=width, classes=2, rows=rows)
+        records = []
+        for rnd in range(1, rounds + 1):
+            for name in names:
+                try:
+                    est = registry.build(name, ctx)
+                    t0 = time.perf_counter()
+                    model = est.fit(cached)
+                    t1 = time.perf_counter()
+                    model.transform(cached).write.format("noop").mode("overwrite").save()
+                    t2 = time.perf_counter()
+                    records += [(run_id, name, rnd, "train", t1 - t0), (run_id, name, rnd, "score", t2 - t1)]
+                except Exception:  # a failed round is recorded as a missing time
+                    records += [(run_id, name, rnd, "train", None), (run_id, name, rnd, "score", None)]
     return table.sparkSession.createDataFrame(
         records, "run_id string, predictor string, round int, phase string, seconds double")

@@ -313,9 +313,14 @@ EXPERIMENT_LEARNERS = ["ZEROR", "NBC", "J48", "LOG"]
 
 def run_experiment(spark, tables_dir):
     from faultlens.plans import experiment
+    from faultlens.sources.loader import drive_frames_of_lines
+    folder = fresh_dir(spark, "experiments")
+    # Frames come from the table and from exported files; they are parsed once and written.
+    frames = _t(spark, tables_dir, "drive_frames")
+    frames.unionByName(drive_frames_of_lines(_t(spark, tables_dir, "arff_lines"))).write.parquet(f"{folder}/loaded")
     result = experiment.run_experiment(
-        _t(spark, tables_dir, "drive_frames"), _t(spark, tables_dir, "experiment_steps"), "indicators",
-        EXPERIMENT_LEARNERS, fresh_dir(spark, "experiments"), data_path=table_path(tables_dir, "drive_frames"))
+        spark.read.schema(frames.schema).parquet(f"{folder}/loaded"), _t(spark, tables_dir, "experiment_steps"),
+        "indicators", EXPERIMENT_LEARNERS, folder, data_path=table_path(tables_dir, "drive_frames"))
     return result.results
 
 
