@@ -97,9 +97,13 @@ def drive_failure_forecast(frames: DataFrame, horizon: float = 168.0, smoothing:
             F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr"))
 
 
-def _nb_oracle(rows_sql: str, features: list[str], test_when: str, smoothing: float = 0.7) -> str:
-    """DuckDB statement of multinomial naive Bayes (additive smoothing) over a labelled table."""
-    d = len(features)
+def naive_bayes_sql(rows_sql: str, features: list[str], test_when: str, smoothing: float = 0.7,
+                    keep: list[str] | None = None) -> str:
+    """DuckDB statement of multinomial naive Bayes (additive smoothing) over a labelled table.
+
+    ``pred`` has a row per test row: its label ``y``, the prediction ``p``, the features ``xs`` and the ``keep`` columns.
+    """
+    d, kept = len(features), "".join(f"{c}, " for c in keep or [])
     return f"""
 WITH s AS (SELECT *, CASE WHEN {test_when} THEN 'test' ELSE 'train' END AS side FROM ({rows_sql})),
 tr AS (SELECT * FROM s WHERE side = 'train'),
@@ -110,19 +114,19 @@ theta AS (SELECT s.label, s.j, ln(s.sx + {smoothing}) - ln(t.st + {d} * {smoothi
           FROM sums s JOIN tot t USING (label)),
 prior AS (SELECT label, ln(count(*) + {smoothing}) - ln((SELECT count(*) FROM tr) + (SELECT count(DISTINCT label) FROM tr) * {smoothing}) AS pi
           FROM tr GROUP BY label),
-te AS (SELECT row_number() OVER () AS rid, label AS y, [{', '.join(features)}]::DOUBLE[] AS xs FROM s WHERE side = 'test'),
+te AS (SELECT row_number() OVER () AS rid, label AS y, {kept}[{', '.join(features)}]::DOUBLE[] AS xs FROM s WHERE side = 'test'),
 tl AS (SELECT rid, y, unnest(xs) AS x, unnest(range({d})) AS j FROM te),
 sc AS (SELECT tl.rid, th.label AS c, sum(tl.x * th.th) AS dot FROM tl JOIN theta th USING (j) GROUP BY ALL),
 post AS (SELECT sc.rid, sc.c, sc.dot + p.pi AS score FROM sc JOIN prior p ON p.label = sc.c),
-pred AS (SELECT te.rid, te.y,
+pred AS (SELECT rid, te.y, {kept}xs,
                 CASE WHEN max(score) FILTER (WHERE c = 1) > max(score) FILTER (WHERE c = 0) THEN 1
                      WHEN max(score) FILTER (WHERE c = 0) IS NULL AND max(score) FILTER (WHERE c = 1) IS NOT NULL THEN 1
                      ELSE 0 END AS p
-         FROM te LEFT JOIN post USING (rid) GROUP BY te.rid, te.y)
+         FROM te LEFT JOIN post USING (rid) GROUP BY ALL)
 """
 
 
-DRIVE_FAILURE_FORECAST_SQL = _nb_oracle(
+DRIVE_FAILURE_FORECAST_SQL = naive_bayes_sql(
     f"""SELECT DISTINCT * EXCLUDE (label), CASE WHEN hours_before_fail <= 168 THEN 1 ELSE 0 END AS label
         FROM (SELECT *, 0 AS label FROM drive_frames)
         WHERE hours_before_fail IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in INDICATORS)}""",
@@ -215,7 +219,7 @@ WHERE next_err IS NOT NULL AND value IS NOT NULL AND value >= 0
   AND regexp_matches(coalesce(json_extract_string(props, '$.k'), ''), '^[0-9]+$')
 """
 
-EVENTS_ERROR_FORECAST_SQL = _nb_oracle(
+EVENTS_ERROR_FORECAST_SQL = naive_bayes_sql(
     EVENTS_ROWS_SQL, ["value", "k"],
     "('0x' || substr(md5('0:' || CAST(event_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 >= 0.8") + """
 SELECT CAST((SELECT count(*) FROM tr) AS BIGINT) AS train_rows, CAST(count(*) AS BIGINT) AS test_rows,

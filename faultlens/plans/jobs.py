@@ -108,6 +108,11 @@ def resource_meter_coverage(spark, tables_dir):
     return tm.resource_meter_coverage(_t(spark, tables_dir, "meter_samples"), _t(spark, tables_dir, "resources"))
 
 
+def meter_counter_rates(spark, tables_dir):
+    from faultlens.operators.counters import counter_rates
+    return counter_rates(_t(spark, tables_dir, "meter_samples"))
+
+
 def meter_list_split(spark, tables_dir):
     return tm.meter_list_split(_t(spark, tables_dir, "collection_requests"))
 
@@ -226,6 +231,16 @@ def events_error_forecast(spark, tables_dir):
     return fc.events_error_forecast(_t(spark, tables_dir, "events"))
 
 
+def device_error_forecast(spark, tables_dir):
+    from faultlens.plans import early_warning
+    return early_warning.device_error_forecast(_t(spark, tables_dir, "meter_samples"))
+
+
+def alert_lead_time(spark, tables_dir):
+    from faultlens.plans import early_warning
+    return early_warning.alert_lead_time(_t(spark, tables_dir, "drive_frames"))
+
+
 def holdout_comparison(spark, tables_dir):
     return fc.holdout_comparison(_t(spark, tables_dir, "drive_frames"))
 
