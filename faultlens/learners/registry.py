@@ -21,10 +21,11 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.feature import MinMaxScaler
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from faultlens.learners.baseline import ZeroR
 from faultlens.learners.rbf import RbfNetwork
+from faultlens.learners.summed import SummedLearner
 
 SEED = 42
 
@@ -62,65 +63,62 @@ def _mlp(ctx: Context) -> Estimator:
 CATALOGUE: dict[str, Learner] = {le.name: le for le in [
     Learner("ZEROR", "majority class or mean label", True, True,
             lambda c: ZeroR(numeric=c.classes == 0)),
-    Learner("ONER", "one-attribute rule", True, False,
-            lambda c: DecisionTreeClassifier(maxDepth=1, maxBins=64, seed=SEED),
-            "a single binned split instead of a multi-interval rule"),
+    Learner("ONER", "intervals of the best single attribute", True, False,
+            lambda c: SummedLearner(method="one_attribute_rules", classes=c.classes)),
     Learner("NBC", "Gaussian naive Bayes", True, False,
             lambda c: NaiveBayes(modelType="gaussian")),
     Learner("NBM", "multinomial naive Bayes, add-one smoothing", True, False,
             lambda c: NaiveBayes(modelType="multinomial", smoothing=1.0)),
     Learner("BN", "Bayes network with the class as only parent", True, False,
-            lambda c: NaiveBayes(modelType="gaussian"),
-            "Gaussian class-conditional densities instead of discretised tables"),
-    Learner("DT", "decision table", True, False,
-            lambda c: DecisionTreeClassifier(maxDepth=5, maxBins=32, seed=SEED),
-            "a shallow binned tree instead of a searched feature subset"),
-    Learner("J48", "gain-ratio tree, at least 2 rows per leaf", True, False,
-            lambda c: DecisionTreeClassifier(impurity="entropy", minInstancesPerNode=2, maxDepth=20,
-                                             maxBins=64, seed=SEED),
-            "information gain on binned splits, no error-based pruning"),
+            lambda c: SummedLearner(method="bayes_network", classes=c.classes),
+            "at most four intervals per attribute"),
+    Learner("DT", "decision table over the best attributes", True, False,
+            lambda c: SummedLearner(method="decision_table", classes=c.classes),
+            "attributes are only added, one at a time"),
+    Learner("J48", "gain-ratio tree, at least 2 rows per leaf, pruned at confidence 0.25", True, False,
+            lambda c: SummedLearner(method="gain_ratio_tree", classes=c.classes),
+            "cuts lie at 64 quantiles of each attribute; no subtree is raised"),
     Learner("REPTREE", "reduced-error pruned tree", True, True,
-            lambda c: (DecisionTreeClassifier(minInstancesPerNode=2, maxDepth=15, maxBins=64, seed=SEED)
-                       if c.classes else DecisionTreeRegressor(minInstancesPerNode=2, maxDepth=15, seed=SEED)),
-            "depth-limited instead of pruned on held-out rows"),
+            lambda c: (SummedLearner(method="reduced_error_tree", classes=c.classes) if c.classes
+                       else DecisionTreeRegressor(minInstancesPerNode=2, maxDepth=15, seed=SEED)),
+            "for numeric labels, limited in depth instead of pruned"),
     Learner("RF", "random forest of unpruned trees, log2 features per split", True, False,
             lambda c: RandomForestClassifier(numTrees=100, featureSubsetStrategy="log2", maxDepth=20,
                                              maxBins=64, seed=SEED),
             "depth capped at 20"),
-    Learner("JRIP", "ordered rule list", True, False,
-            lambda c: DecisionTreeClassifier(impurity="entropy", maxDepth=6, minInstancesPerNode=2, seed=SEED),
-            "tree leaves stand in for grown-and-pruned rules"),
+    Learner("JRIP", "ordered rules for the rarer classes, grown and pruned", True, False,
+            lambda c: SummedLearner(method="covering_rules", classes=c.classes),
+            "rules are not revised after the list is complete"),
     Learner("PART", "decision list from partial trees", True, False,
-            lambda c: DecisionTreeClassifier(impurity="entropy", maxDepth=8, minInstancesPerNode=2, seed=SEED),
-            "one binned tree instead of a list of partial trees"),
+            lambda c: SummedLearner(method="partial_tree_rules", classes=c.classes),
+            "only the purer side of each split is grown"),
     Learner("LOG", "multinomial logistic regression, ridge 1e-8", True, False,
             lambda c: LogisticRegression(regParam=2e-8 / max(c.rows, 1), maxIter=200)),
-    Learner("SL", "sparse linear logistic model", True, False,
-            lambda c: LogisticRegression(regParam=0.01, elasticNetParam=1.0, maxIter=200),
-            "L1-penalised logistic regression instead of LogitBoost stumps"),
+    Learner("SL", "logistic regression boosted one attribute at a time", True, False,
+            lambda c: SummedLearner(method="boosted_logistic", classes=c.classes),
+            "a fixed number of boosting steps"),
     Learner("SMO", "linear SVM, C = 1, inputs scaled to [0, 1]", True, False,
             lambda c: _scaled(LinearSVC(regParam=1.0 / max(c.rows, 1), standardization=False, maxIter=200)),
             "two classes only"),
-    Learner("SVM", "kernel SVM", True, False,
-            lambda c: _scaled(LinearSVC(regParam=1.0 / max(c.rows, 1), standardization=False, maxIter=200)),
-            "linear kernel on scaled inputs"),
+    Learner("SVM", "support vector machine with an RBF kernel, C = 1", True, False,
+            lambda c: SummedLearner(method="kernel_machine", classes=c.classes),
+            "two classes only; squared hinge loss; the kernel is spanned by 64 rows"),
     Learner("VP", "voted perceptron", True, False,
             lambda c: _scaled(LinearSVC(regParam=0.0, standardization=False, maxIter=100)),
             "a hinge-loss linear separator instead of voting perceptrons"),
     Learner("MP", "one-hidden-layer perceptron, sigmoid units", True, False, _mlp,
             "L-BFGS training"),
     Learner("SLR", "best one-attribute linear regression", False, True,
-            lambda c: LinearRegression(maxIter=100),
-            "all attributes at once"),
+            lambda c: SummedLearner(method="one_attribute_line", classes=c.classes)),
     Learner("SMOR", "linear support vector regression", False, True,
-            lambda c: LinearRegression(loss="huber", maxIter=100),
-            "Huber loss instead of epsilon-insensitive loss"),
-    Learner("M5P", "model tree", False, True,
-            lambda c: DecisionTreeRegressor(maxDepth=10, minInstancesPerNode=4, seed=SEED),
-            "constant leaves instead of linear models"),
-    Learner("M5R", "model rules", False, True,
-            lambda c: DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=4, seed=SEED),
-            "tree leaves instead of rules"),
+            lambda c: SummedLearner(method="support_vector_line", classes=c.classes),
+            "solved by reweighted least squares"),
+    Learner("M5P", "pruned tree with smoothed linear models in its leaves", False, True,
+            lambda c: SummedLearner(method="model_tree", classes=c.classes),
+            "leaf models use all attributes"),
+    Learner("M5R", "rules from model trees", False, True,
+            lambda c: SummedLearner(method="model_rules", classes=c.classes),
+            "each tree has at most four levels"),
     Learner("RBFN", "radial basis function network", True, False,
             lambda c: RbfNetwork(numCenters=2, minSpread=0.1, ridge=1e-8, seed=SEED),
             "one spread per k-means centre on standardised inputs"),

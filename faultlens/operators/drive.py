@@ -252,18 +252,23 @@ FROM drive_frames
 """
 
 
-def stratified_folds(rows: DataFrame, k: int = 10, seed: int = 1, bucket_bits: int = 12) -> DataFrame:
-    """Assign rows to k folds by a seeded shuffle, stratified by label.
+def stratified_folds(rows: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
+    """Assign rows to k folds by a seeded shuffle, stratified by label."""
+    return dealt_folds(rows, ["label"], k, seed)
 
-    Within each label rows are ranked by the md5 prefix of ``seed:serial:frame``
-    (then serial, frame) and dealt round-robin into folds, so fold sizes within
-    a label differ by at most one. The rank is computed in hash-prefix buckets.
+
+def dealt_folds(rows: DataFrame, within: list[str], k: int, seed: int, bucket_bits: int = 12) -> DataFrame:
+    """Add ``fold``, from 1 to k, dealt round-robin within each group of equal ``within`` columns.
+
+    Rows are ranked by the md5 prefix of ``seed:serial:frame`` (then serial,
+    frame), so fold sizes within a group differ by at most one. The rank is
+    computed in hash-prefix buckets.
     """
     h = md5_prefix32(F.concat_ws(":", F.lit(str(seed)), F.col("serial"),
                                  F.col("frame").cast("bigint").cast("string")))
     keyed = rows.withColumn("_h", h)
     bucket = F.shiftright(F.col("_h"), 32 - bucket_bits)
-    ranked = bucketed_row_number(keyed, ["label"], bucket, [F.col("_h"), F.col("serial"), F.col("frame")])
+    ranked = bucketed_row_number(keyed, within, bucket, [F.col("_h"), F.col("serial"), F.col("frame")])
     return ranked.withColumn("fold", (((F.col("rank") - 1) % k) + 1).cast("int")).drop("_h", "rank")
 
 

@@ -54,7 +54,7 @@ ROWS_PER_PARTITION = 500_000
 
 
 @contextmanager
-def _persisted(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Iterator[DataFrame]:
+def persisted(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Iterator[DataFrame]:
     """A training table, cached in partitions sized by its row count until the block ends.
 
     Iterative learners run one or more jobs per iteration over the cached
@@ -70,7 +70,7 @@ def _persisted(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> I
         cached.unpersist()
 
 
-def _finished(report: DataFrame) -> DataFrame:
+def finished(report: DataFrame) -> DataFrame:
     """A report of a few rows, computed now so that the tables behind it can be released."""
     return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
@@ -89,11 +89,11 @@ def drive_training_table(frames: DataFrame, horizon: float = 168.0, seed: int =
 def drive_failure_forecast(frames: DataFrame, horizon: float = 168.0, smoothing: float = 0.7) -> DataFrame:
     """Multinomial naive Bayes on the 25 indicators, hold-out by drive; one row of counts and rates."""
     from pyspark.ml.classification import NaiveBayes
-    with _persisted(drive_training_table(frames, horizon)) as table:
+    with persisted(drive_training_table(frames, horizon)) as table:
         model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(table.where("side = 'train'"))
         scored = model.transform(table.where("side = 'test'"))
         counts = confusion_counts(scored, [])
-        return _finished(_forecast_report(counts, []).select(
+        return finished(_forecast_report(counts, []).select(
             F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr"))
 
 
@@ -193,7 +193,7 @@ def events_training_table(events: DataFrame, horizon_hours: float = 24.0, seed:
 def events_error_forecast(events: DataFrame, horizon_hours: float = 24.0, smoothing: float = 0.7) -> DataFrame:
     """Multinomial naive Bayes on (value, k) with a hashed hold-out split; counts and accuracy."""
     from pyspark.ml.classification import NaiveBayes
-    with _persisted(events_training_table(events, horizon_hours)) as table:
+    with persisted(events_training_table(events, horizon_hours)) as table:
         train = table.where("side = 'train'")
         model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(train)
         # Both sides are scored so that the training-row count and the test confusion
@@ -204,7 +204,7 @@ def events_error_forecast(events: DataFrame, horizon_hours: float = 24.0, smooth
             F.count_if(~test).alias("train_rows"), F.count_if(test).alias("test_rows"),
             F.count_if(test & (y == 1) & (p == 1)).alias("tp"), F.count_if(test & (y == 0) & (p == 1)).alias("fp"),
             F.count_if(test & (y == 1) & (p == 0)).alias("fn"), F.count_if(test & (y == 0) & (p == 0)).alias("tn"))
-        return _finished(counts.select(
+        return finished(counts.select(
             F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn",
             F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("test_rows").cast("double")).alias("accuracy")))
 
@@ -260,7 +260,7 @@ def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]], parallelis
 
 def holdout_comparison(frames: DataFrame, horizon: float = 168.0, parallelism: int | None = None) -> DataFrame:
     """The seven hold-out classifiers on one drive split; one row of counts and rates per model."""
-    with _persisted(drive_training_table(frames, horizon)) as table:
+    with persisted(drive_training_table(frames, horizon)) as table:
         train, test = table.where("side = 'train'"), table.where("side = 'test'")
         models = fit_concurrently({name: (est, train) for name, est in registry.hold_out_models().items()},
                                   parallelism)
@@ -268,7 +268,7 @@ def holdout_comparison(frames: DataFrame, horizon: float = 168.0, parallelism: i
         for name, model in models.items():
             part = model.transform(test).select(F.lit(name).alias("model"), "label", "prediction")
             scored = part if scored is None else scored.unionByName(part)
-        return _finished(_forecast_report(confusion_counts(scored, ["model"]), ["model"]).select(
+        return finished(_forecast_report(confusion_counts(scored, ["model"]), ["model"]).select(
             "model", F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr"))
 
 
@@ -288,7 +288,7 @@ def train_learners(table: DataFrame, names: list[str], num_classes: int = 2) ->
     """
     if not names:
         raise ValueError("no learners requested")
-    with _persisted(table.select(FEATURES, "label")) as cached:
+    with persisted(table.select(FEATURES, "label")) as cached:
         rows = cached.count()
         if rows == 0:
             raise ValueError("the training table is empty")
@@ -327,7 +327,7 @@ SAVE_LOAD_PREDICTORS = ["multinomial_nb", "decision_tree", "random_forest", "log
 
 def model_save_load(frames: DataFrame, folder: str, predictors: list[str] | None = None) -> DataFrame:
     """Fit, save, reload and re-score each model; count rows whose scores differ after reload."""
-    with _persisted(drive_training_table(frames)) as table:
+    with persisted(drive_training_table(frames)) as table:
         models = registry.hold_out_models()
         scored = None
         for name in predictors or SAVE_LOAD_PREDICTORS:
@@ -344,7 +344,7 @@ def model_save_load(frames: DataFrame, folder: str, predictors: list[str] | None
             part = both.groupBy().agg(F.count("*").alias("rows_scored"), F.count_if(differs).alias("differing"))
             part = part.select(F.lit(name).alias("predictor"), "rows_scored", "differing")
             scored = part if scored is None else scored.unionByName(part)
-        return _finished(scored)
+        return finished(scored)
 
 
 COST_LEARNERS = ["ZEROR", "NBC", "NBM", "J48", "LOG", "RF"]
@@ -360,7 +360,7 @@ def predictor_cost(table: DataFrame, names: list[str] | None = None, rounds: int
     """
     names = names or COST_LEARNERS
     run_id = run_id or time.strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:6]
-    with _persisted(table.select(FEATURES, "label")) as cached:
+    with persisted(table.select(FEATURES, "label")) as cached:
         rows = cached.count()
         width = len(cached.first()[FEATURES])
         ctx = registry.Context(features=width, classes=2, rows=rows)

@@ -241,6 +241,26 @@ def alert_lead_time(spark, tables_dir):
     return early_warning.alert_lead_time(_t(spark, tables_dir, "drive_frames"))
 
 
+def failure_trees(spark, tables_dir):
+    from faultlens.plans import explain
+    return explain.failure_trees(_t(spark, tables_dir, "drive_frames"))
+
+
+def failure_rules(spark, tables_dir):
+    from faultlens.plans import explain
+    return explain.failure_rules(_t(spark, tables_dir, "drive_frames"))
+
+
+def remaining_life_forecast(spark, tables_dir):
+    from faultlens.plans import drive_learning
+    return drive_learning.remaining_life_forecast(_t(spark, tables_dir, "drive_frames"))
+
+
+def cross_validated_scores(spark, tables_dir):
+    from faultlens.plans import drive_learning
+    return drive_learning.cross_validated_scores(_t(spark, tables_dir, "drive_frames"), fresh_dir(spark, "drive_scores"))
+
+
 def holdout_comparison(spark, tables_dir):
     return fc.holdout_comparison(_t(spark, tables_dir, "drive_frames"))
 
