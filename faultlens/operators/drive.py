@@ -252,9 +252,9 @@ FROM drive_frames
 """
 
 
-def stratified_folds(rows: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
+def stratified_folds(rows: DataFrame, k: int = 10, seed: int = 1, bucket_bits: int = 12) -> DataFrame:
     """Assign rows to k folds by a seeded shuffle, stratified by label."""
-    return dealt_folds(rows, ["label"], k, seed)
+    return dealt_folds(rows, ["label"], k, seed, bucket_bits)
 
 
 def dealt_folds(rows: DataFrame, within: list[str], k: int, seed: int, bucket_bits: int = 12) -> DataFrame:
