@@ -26,8 +26,7 @@ WIDTH = CLASSES + 1  # the last class holds all other tokens
 SENT_COUNTS = 1 << 18  # most frequent tokens whose counts every task gets (4 MB)
 SLOT_BITS = 12
 SLOTS = 1 << SLOT_BITS  # hashed features of classes, and as many of tokens within classes
-SAMPLED = 16  # one position in so many, over all texts, is trained on in each round
-ROUNDS = 2
+ROUNDS = 2  # every position of every text is trained on in one of them
 BATCH = 4096
 END = np.uint64(0x5851F42D4C957F2D)  # closes every text
 
@@ -133,13 +132,13 @@ def token_slots(features: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
 
 
 def train_round(texts: DataFrame, text_col: str, model: Model, turn: int, rate: float = 0.3) -> np.ndarray:
-    """One pass over the texts: each task updates weights of its own, then changes are averaged per feature."""
+    """Trains on the positions dealt to this round: each task updates weights of its own, then changes are averaged per feature."""
     def make():
         def work(values):
             codes, starts = token_codes(values)
             features, (_, places) = context(codes, starts), model.look_up(codes)
-            chosen = np.flatnonzero((codes * MIX + np.arange(len(codes), dtype=np.uint64)) * MIX >> np.uint64(32)
-                                    & np.uint64(SAMPLED - 1) == np.uint64(turn % SAMPLED))
+            chosen = np.flatnonzero(((codes * MIX + np.arange(len(codes), dtype=np.uint64)) * MIX >> np.uint64(32))
+                                    % np.uint64(ROUNDS) == np.uint64(turn))
             first, past, uses = model.weights.copy(), np.ones(2 * SLOTS, np.float32), np.zeros(2 * SLOTS)
             for at in range(0, len(chosen), 512):
                 own = chosen[at:at + 512]
