@@ -3,6 +3,9 @@
 Texts become templates: numbers, names within a sentence and units after a number turn into typed
 placeholders. Windows of template words are joined by hash. A joined window is a leak if its slots are
 consistent: equal values on one side stand opposite equal values on the other.
+
+Short items and items full of numbers have no window with enough plain words. They get one as long as
+the whole item, of exact words if even the whole item has too few plain ones.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from faultlens.llm.batches import map_columns, read_table
+from faultlens.llm.words import group_codes, mixed
 
 WINDOW = 10  # template words
 LEAST_PLAIN = 6  # words of a window that are not placeholders
@@ -78,40 +82,81 @@ class Templates:
         filled = np.cumsum(np.concatenate(([0], slots)))
         return numbers, slots, total, WINDOW - (filled[WINDOW:] - filled[:count]) >= LEAST_PLAIN
 
+    def whole_size(self, numbers: np.ndarray, slots: np.ndarray, keep: np.ndarray) -> int:
+        """Length of the window that an item needs for itself: 0 if none, negative if of exact words.
 
-def windows(texts: DataFrame, id_col: str, text_col: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, at, window, slots) of every template window, or of those that ``wanted`` may hold."""
+        The first window doesn't count, as its first word can be a slot in a text and not in the item.
+        """
+        if not len(numbers) or keep[1:].any():
+            return 0
+        filled = slots[1:].sum() + (self.known.kinds[numbers[0]] == NUMBER)
+        return len(numbers) if len(numbers) - filled >= LEAST_PLAIN else -len(numbers)
+
+    def whole_windows(self, numbers: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of all windows of a size from ``whole_size``. Their first word is a slot only if it is a number."""
+        if len(numbers) < abs(size):
+            return np.zeros(0, np.uint64)
+        kinds, own = self.known.kinds[numbers].astype(np.uint64), self.known.codes[numbers]
+        if size < 0:
+            return group_codes(own, -size)
+        heads = np.where(kinds == NUMBER, kinds, own)[:len(own) - size + 1]
+        return mixed(heads * MIX + group_codes(np.where(slots, kinds, own)[1:], size - 1))
+
+
+def windows(texts: DataFrame, id_col: str, text_col: str, wanted: np.ndarray | None = None,
+            sizes: list[int] | None = None) -> DataFrame:
+    """(id, at, window, slots, size) of every template window, or of those that ``wanted`` may hold.
+
+    ``sizes`` are those of whole items to look for, with size 0 for ordinary windows. Without them the
+    texts are items, and those that need a window for themselves get it.
+    """
     kind = texts.schema[id_col].dataType.simpleString()
 
     def make():
         templates = Templates()
 
         def work(keys, values):
-            out = [[], [], [], []]
+            out = [[], [], [], [], []]
             for key, text in zip(keys, values):
-                numbers, slots, found, keep = templates.windows(text)
+                numbers, slots, found, enough = templates.windows(text)
+                keep = enough
                 if wanted is not None:
-                    keep = keep & wanted[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                    keep = enough & wanted[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
                 out[2].append(found[keep])
-                places = np.flatnonzero(keep).tolist()
+                places = [(at, 0) for at in np.flatnonzero(keep).tolist()]
+                for size in [templates.whole_size(numbers, slots, enough)] if sizes is None else sizes:
+                    if size:
+                        found = templates.whole_windows(numbers, slots, size)
+                        if wanted is not None:
+                            keep = wanted[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                        else:
+                            keep = np.ones(len(found), bool)
+                        out[2].append(found[keep])
+                        places += [(at, size) for at in np.flatnonzero(keep).tolist()]
                 if places:
                     words = [word for word in WORD.findall(text) if word not in ".!?"]
-                for at in places:
+                for at, size in places:
+                    filled = slots[at:at + (size or WINDOW)].copy() if size >= 0 else np.zeros(0, bool)
+                    if size > 0:
+                        filled[0] = words[at][0].isdigit()
                     out[0].append(key)
                     out[1].append(at)
-                    out[3].append([words[at + i].lower() for i in np.flatnonzero(slots[at:at + WINDOW])])
+                    out[3].append([words[at + i].lower() for i in np.flatnonzero(filled)])
+                    out[4].append(size)
             out[2] = np.concatenate(out[2]).view(np.int64)
             return out
         return work
 
-    return map_columns(texts, [id_col, text_col], f"id {kind}, at int, window bigint, slots array<string>", make)
+    return map_columns(texts, [id_col, text_col], f"id {kind}, at int, window bigint, slots array<string>, size int",
+                       make)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs (id, item, n_windows, changed_slots) of texts and the benchmark items they contain.
 
-    Items and texts shorter than a window, null texts and rows with a null id give no pair. Repeated rows
+    Items without words, null texts and rows with a null id give no pair. Items with fewer than
+    ``LEAST_PLAIN`` plain words are found by their exact words only, in upper or lower case. Repeated rows
     count once per window position. ``changed_slots`` is true if a number, name or unit was replaced.
     """
     items = windows(benchmark, item_col, item_text_col).dropna(subset=["id"]).distinct()
@@ -120,7 +165,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     if len(some) <= FILTER_WINDOWS:
         wanted = np.zeros(1 << FILTER_BITS, bool)
         wanted[(some.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-    found = windows(docs, id_col, text_col, wanted).dropna(subset=["id"])
+    sizes = [row["size"] for row in items.filter("size != 0").select("size").distinct().collect()]
+    found = windows(docs, id_col, text_col, wanted, sizes).dropna(subset=["id"])
     both = found.join(items.select(F.col("id").alias(item_col), F.col("slots").alias("original"), "window"), "window")
     pairs = F.size(F.array_distinct(F.arrays_zip("slots", "original")))
     consistent = (F.size("slots") == F.size("original")) & (pairs == F.size(F.array_distinct("slots"))) & (

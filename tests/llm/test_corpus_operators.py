@@ -112,6 +112,16 @@ def test_changed_numbers_and_names_are_leaks(spark):
     assert template_leaks.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_number_dense_items_are_leaks(spark):
+    items = {1: "What is 12 + 35?", 2: "Which river flows through the old town of Vienna today?",
+             3: "How many red apples did Alice eat?", 4: "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 now."}
+    docs = table(spark, [(key, f"Easy. Question: {item} Answer: none") for key, item in items.items()] + [
+        (11, "What is 12 + 36?"), (13, "They asked 5 How many red apples did Carol eat?"), (14, items[4].replace("13", "14")), *ODD])
+    benchmark = spark.createDataFrame(list(items.items()), "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.changed_slots) for r in template_leaks.leaks(docs, benchmark).collect()}
+    assert found == {(1, 1, False), (2, 2, False), (3, 3, False), (4, 4, False), (13, 3, True)}
+
+
 # ------------------------------------------------------------------ archives
 
 def test_archives_round_trip_with_filters(spark):
