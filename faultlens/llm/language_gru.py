@@ -159,6 +159,18 @@ class Labeller:
         return names, scores
 
 
+def training_words(labelled: DataFrame, text_col: str, lang_col: str, texts_per_language: int) -> DataFrame:
+    """Distinct (lang, word) of so many different texts of each language. Copies of a text count as one."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = rows.withColumn("code", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("code")
+    chosen = rows.select("lang", "code").distinct().withColumn("n", F.row_number().over(order)).filter(
+        F.col("n") <= texts_per_language)
+    some = rows.join(F.broadcast(chosen), ["lang", "code"], "left_semi")
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word")
+    return some.select("lang", word).distinct()
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 300,
           words: int = 40_000) -> ByteGRU:
     """Fit a network on the words of a bounded, evenly spread sample of labelled texts.
@@ -166,11 +178,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     ``texts_per_language`` texts of each language and ``words`` of their distinct words are used, chosen
     by hash. Without any labelled text the network knows no language and every text is ``und``.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    some = rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= texts_per_language)
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word")
-    sample = some.select("lang", word).distinct().orderBy(F.xxhash64("word", "lang"), "word", "lang").limit(words).toPandas()
+    found = training_words(labelled, text_col, lang_col, texts_per_language)
+    sample = found.orderBy(F.xxhash64("word", "lang"), "word", "lang").limit(words).toPandas()
     sample = sample.sort_values(["lang", "word"])
     languages = sorted(sample["lang"].unique())
     model = ByteGRU(languages)

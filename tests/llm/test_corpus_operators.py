@@ -183,6 +183,12 @@ def test_language_is_learned(spark):
     assert {r.lang_pred for r in language_gru.identify(docs, language_gru.train(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_copies_of_a_text_take_one_place_in_language_training(spark):
+    rows = spark.createDataFrame([("one two", "x"), ("three four", "x")] * 3, "text string, lang string")
+    found = language_gru.training_words(rows, "text", "lang", 2)
+    assert {r.word for r in found.collect()} == {"one", "two", "three", "four"}
+
+
 def test_token_counts_are_exact_and_context_helps(spark):
     rows = [(i, "red green blue " * 20 if i % 2 else "one two three " * 20) for i in range(60)] + [(901, ""), (900, None), (902, "New New")]
     docs = table(spark, rows)
