@@ -24,6 +24,7 @@ from pyspark.ml.feature import MinMaxScaler
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from faultlens.learners.baseline import ZeroR
+from faultlens.learners.neighbours import NearestNeighbours
 from faultlens.learners.rbf import RbfNetwork
 from faultlens.learners.summed import SummedLearner
 
@@ -108,6 +109,8 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
             "a hinge-loss linear separator instead of voting perceptrons"),
     Learner("MP", "one-hidden-layer perceptron, sigmoid units", True, False, _mlp,
             "L-BFGS training"),
+    Learner("IBK", "label of the nearest training row, attributes scaled by their range", True, True,
+            lambda c: NearestNeighbours(classes=c.classes)),
     Learner("SLR", "best one-attribute linear regression", False, True,
             lambda c: SummedLearner(method="one_attribute_line", classes=c.classes)),
     Learner("SMOR", "linear support vector regression", False, True,
@@ -128,7 +131,6 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
 
 # Known short names without a distributed implementation yet.
 UNAVAILABLE = {
-    "IBK": "nearest-neighbour learner: needs a candidate join, not built",
     "KSTAR": "entropic nearest-neighbour learner: not built",
     "LWL": "locally weighted learner: not built",
 }

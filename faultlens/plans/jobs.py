@@ -251,6 +251,16 @@ def failure_rules(spark, tables_dir):
     return explain.failure_rules(_t(spark, tables_dir, "drive_frames"))
 
 
+def nearest_neighbor_scores(spark, tables_dir):
+    from faultlens.plans import drive_learning
+    return drive_learning.nearest_neighbor_scores(_t(spark, tables_dir, "drive_frames"))
+
+
+def arff_save_load(spark, tables_dir):
+    """The resources, with their free text and times, after being saved as ARFF files and loaded from them."""
+    return arff.save_and_load(_t(spark, tables_dir, "resources"), fresh_dir(spark, "arff_tables"), "resources")
+
+
 def remaining_life_forecast(spark, tables_dir):
     from faultlens.plans import drive_learning
     return drive_learning.remaining_life_forecast(_t(spark, tables_dir, "drive_frames"))
