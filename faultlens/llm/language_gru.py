@@ -9,13 +9,16 @@ The network is trained in numpy by backpropagation through time.
 from __future__ import annotations
 
 import re
+import sys
 
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
 from faultlens.llm.batches import held_out, keep_rows, map_columns, read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Python's \w also holds numerals such as fractions, which are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 PIECE_BYTES = 20  # longer words are read in pieces of this many bytes
 UNDETERMINED = "und"
 
@@ -199,13 +202,20 @@ def identify(docs: DataFrame, model: ByteGRU, id_col: str = "doc_id", text_col:
     return map_columns(docs, [id_col, text_col], f"{id_col} {kind}, lang_pred string, score double", make)
 
 
-def drop_undetermined(docs: DataFrame, model: ByteGRU, text_col: str = "text") -> DataFrame:
-    """The rows whose text has a language, with all their columns."""
+def drop_undetermined(docs: DataFrame, model: ByteGRU, text_col: str = "text", least_score: float = 0.5) -> DataFrame:
+    """The rows whose language the network tells with a probability of ``least_score`` or more, with all their columns.
+
+    Null texts and texts without letters go. Repeated rows are judged alike, and all stay or go. A network that knows no
+    language, because no text had a label, can't judge any text: then all rows stay.
+    """
     def make():
         labeller = Labeller(model)
-        return lambda texts: [name != UNDETERMINED for name in labeller.predict(texts)[0]]
 
-    return keep_rows(docs, text_col, make) if model.languages else docs.limit(0)
+        def test(texts):
+            return [name != UNDETERMINED and score >= least_score for name, score in zip(*labeller.predict(texts))]
+        return test
+
+    return keep_rows(docs, text_col, make) if model.languages else docs
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]\S*")
+WORDS_AT_ONCE = 1 << 15  # of sequences decoded together; a longer one is decoded alone
 AROUND = 2  # words on either side of a telling word that are decoded with it
 
 
@@ -136,17 +137,27 @@ class ShapeField:
             self.emit += rate * slope / np.sqrt(past_emit)
             self.step += rate * slope_step / np.sqrt(past_step)
 
+    def _score(self, words: list[str], scores: np.ndarray) -> None:
+        """Fill in the scores of each word's tags, some words at a time with their neighbours."""
+        for at in range(0, len(words), 4096):
+            first = max(at - 1, 0)
+            rows = self._rows(words[first:at + 4097])[at - first:]
+            for t, row in enumerate(rows[:4096], at):
+                scores[t] = self.emit[row].sum(axis=0)
+
     def decode(self, sequences: list[list[str]]) -> list[list[str]]:
         """The likeliest tags of each word sequence, by the Viterbi algorithm over the whole batch."""
         out: list[list[str]] = [[] for _ in sequences]
         order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        for at in range(0, len(order), 2048):
-            own = order[at:at + 2048]
+        while order:
+            count = 1  # as many of the longest as fit, since all take the room of the first
+            while count < len(order) and (count + 1) * len(sequences[order[-1]]) <= WORDS_AT_ONCE:
+                count += 1
+            own, order = order[-count:], order[:-count]
             lengths = np.array([len(sequences[i]) for i in own])
             scores = np.zeros((len(own), int(lengths.max()), len(TAGS)))
             for n, i in enumerate(own):
-                for t, row in enumerate(self._rows(sequences[i])):
-                    scores[n, t] = self.emit[row].sum(axis=0)
+                self._score(sequences[i], scores[n])
             best, came = scores[:, 0].copy(), np.zeros(scores.shape, np.int8)
             for t in range(1, scores.shape[1]):
                 paths = best[:, :, None] + self.step

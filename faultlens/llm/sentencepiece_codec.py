@@ -9,7 +9,6 @@ a bitfield, so none is tried twice and the work stays linear.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import heapq
 import os
@@ -34,7 +33,7 @@ class PieceCodec:
     raises ValueError for others.
     """
 
-    def __init__(self, model: bytes, cached_units: int = 200_000):
+    def __init__(self, model: bytes, cached_units: int = 100_000):
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         rules = proto.normalizer_spec
@@ -104,7 +103,7 @@ class PieceCodec:
 
     def fit(self, left: str, right: str) -> bool:
         """Whether two neighbours (or a first piece, with an empty left) come out of a merge unchanged."""
-        if len(self.fits) > 300_000:
+        if len(self.fits) > 150_000:
             self.fits.clear()
         fit = self.fits[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return fit
@@ -186,12 +185,6 @@ class PieceCodec:
         return text[1:] if text.startswith(" ") else text
 
 
-@functools.lru_cache(maxsize=1)
-def codec_of(model: bytes) -> PieceCodec:
-    """One codec for each Python worker, so that its cache outlives a task."""
-    return PieceCodec(model)
-
-
 def read_model(folder: str | None = None) -> bytes:
     """The model file's bytes, read on the driver and sent along with the tasks (about half a megabyte)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -204,7 +197,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     A null text counts as empty and gives the end id alone. Repeated rows each give a row.
     """
     def make():
-        codec = codec_of(model)
+        codec = PieceCodec(model)  # one for each task, so that its caches are freed with it
 
         def work(keys, texts):
             found = [codec.encoded(text or "") for text in texts]
@@ -223,7 +216,7 @@ def encoding_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
         return hashlib.sha256(text.encode()).hexdigest()
 
     def make():
-        codec = codec_of(model)
+        codec = PieceCodec(model)  # one for each task, so that its caches are freed with it
 
         def work(keys, texts):
             found = [codec.encoded(text or "") for text in texts]
