@@ -1,15 +1,13 @@
 """The learner catalogue: short names to distributed ``pyspark.ml`` estimators.
 
 Every learner reads ``features`` (a vector) and ``label`` (a double) and writes
-``prediction`` (and ``probability`` where the family has one). Names are
+``predicted`` (and ``probability`` where the family has one). Names are
 case-sensitive. Each entry states which label kinds it accepts; asking a
 numeric-only learner for a class label is a failure of that learner, not of
 the run.
 
 Several classic single-machine learners are re-aimed at Spark's distributed
 estimators; ``approximation`` says how each differs from the textbook method.
-Learners listed in ``UNAVAILABLE`` are known names without a distributed
-implementation yet; training them fails with that reason.
 """
 
 from __future__ import annotations
@@ -49,6 +47,13 @@ class Learner:
     approximation: str = ""
 
 
+def decided(est: Estimator) -> Estimator:
+    """The same learner, writing its decisions to ``predicted``."""
+    last = est.getStages()[-1] if isinstance(est, Pipeline) else est
+    last.set(last.getParam("predictionCol"), "predicted")
+    return est
+
+
 def _scaled(est: Estimator) -> Pipeline:
     """Inputs scaled to [0, 1] before the learner, as the kernel learners expect."""
     return Pipeline(stages=[MinMaxScaler(inputCol="features", outputCol="scaled"),
@@ -99,18 +104,25 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
             lambda c: SummedLearner(method="boosted_logistic", classes=c.classes),
             "a fixed number of boosting steps"),
     Learner("SMO", "linear SVM, C = 1, inputs scaled to [0, 1]", True, False,
-            lambda c: _scaled(LinearSVC(regParam=1.0 / max(c.rows, 1), standardization=False, maxIter=200)),
-            "two classes only"),
+            lambda c: (SummedLearner(method="linear_machines", classes=c.classes) if c.classes > 2 else
+                       _scaled(LinearSVC(regParam=1.0 / max(c.rows, 1), standardization=False, maxIter=200))),
+            "more than two classes: one machine for each two, with squared hinge loss on standardised inputs"),
     Learner("SVM", "support vector machine with an RBF kernel, C = 1", True, False,
-            lambda c: SummedLearner(method="kernel_machine", classes=c.classes),
-            "two classes only; squared hinge loss; the kernel is spanned by 64 rows"),
+            lambda c: SummedLearner(method="kernel_machine" if c.classes == 2 else "kernel_machines", classes=c.classes),
+            "squared hinge loss; the kernel is spanned by 64 rows"),
     Learner("VP", "voted perceptron", True, False,
-            lambda c: _scaled(LinearSVC(regParam=0.0, standardization=False, maxIter=100)),
-            "a hinge-loss linear separator instead of voting perceptrons"),
+            lambda c: SummedLearner(method="voted_perceptron", classes=c.classes),
+            "shards of 20,000 rows are learned apart; the 256 longest surviving states vote"),
     Learner("MP", "one-hidden-layer perceptron, sigmoid units", True, False, _mlp,
             "L-BFGS training"),
     Learner("IBK", "label of the nearest training row, attributes scaled by their range", True, True,
             lambda c: NearestNeighbours(classes=c.classes)),
+    Learner("KSTAR", "votes of all training rows, falling with their distance, blend 20%", True, False,
+            lambda c: SummedLearner(method="blended_neighbours", classes=c.classes),
+            "training rows are summed up in 256 cells; one kernel width for all attributes"),
+    Learner("LWL", "a decision stump per row, training rows weighted by closeness", True, False,
+            lambda c: SummedLearner(method="local_stumps", classes=c.classes),
+            "training rows are summed up in 96 cells; cuts lie at 16 quantiles"),
     Learner("SLR", "best one-attribute linear regression", False, True,
             lambda c: SummedLearner(method="one_attribute_line", classes=c.classes)),
     Learner("SMOR", "linear support vector regression", False, True,
@@ -129,12 +141,6 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
             lambda c: _scaled(LinearSVC(regParam=1e-4, standardization=False, maxIter=200))),
 ]}
 
-# Known short names without a distributed implementation yet.
-UNAVAILABLE = {
-    "KSTAR": "entropic nearest-neighbour learner: not built",
-    "LWL": "locally weighted learner: not built",
-}
-
 KNOWN_NAMES = ["ZEROR", "ONER", "NBC", "NBM", "BN", "DT", "J48", "REPTREE", "RF", "JRIP", "PART", "LOG",
                "SL", "SMO", "SVM", "VP", "MP", "IBK", "KSTAR", "LWL", "SLR", "SMOR", "M5P", "M5R",
                "RBFN", "SGD"]
@@ -142,7 +148,7 @@ KNOWN_NAMES = ["ZEROR", "ONER", "NBC", "NBM", "BN", "DT", "J48", "REPTREE", "RF"
 
 def hold_out_models() -> dict[str, Estimator]:
     """The seven classifiers of the hold-out comparison, with their fixed settings."""
-    return {
+    models = {
         "svm_sgd": LinearSVC(maxIter=200, regParam=0.07, fitIntercept=True, standardization=False),
         "logistic_sgd": LogisticRegression(maxIter=200, regParam=0.08, fitIntercept=True, threshold=0.40,
                                            standardization=False),
@@ -153,6 +159,7 @@ def hold_out_models() -> dict[str, Estimator]:
                                                 maxDepth=12, maxBins=32, seed=SEED),
         "gradient_boosted_trees": GBTClassifier(maxIter=20, maxDepth=8, maxBins=32, stepSize=0.1, seed=SEED),
     }
+    return {name: decided(model) for name, model in models.items()}
 
 
 class UnknownLearner(KeyError):
@@ -165,8 +172,6 @@ class UnsuitableLabel(ValueError):
 
 def build(name: str, ctx: Context) -> Estimator:
     """The estimator for a short name, checked against the label kind."""
-    if name in UNAVAILABLE:
-        raise NotImplementedError(UNAVAILABLE[name])
     if name not in CATALOGUE:
         raise UnknownLearner(name)
     learner = CATALOGUE[name]
@@ -174,4 +179,4 @@ def build(name: str, ctx: Context) -> Estimator:
         raise UnsuitableLabel(f"{name} cannot take a class label")
     if not ctx.classes and not learner.numeric:
         raise UnsuitableLabel(f"{name} cannot take a numeric label")
-    return learner.build(ctx)
+    return decided(learner.build(ctx))

@@ -136,7 +136,7 @@ FROM g LEFT JOIN c USING (run_id, predictor, actual, predicted)
 
 
 def _one_hot_error(power: int) -> Column:
-    """Per-row sum over classes of |p_k - y_k|^power / K, p = probability or one-hot prediction."""
+    """Per-row sum over classes of |p_k - y_k|^power / K, p = probability or one-hot decision."""
     k = F.col("num_classes")
     probs = F.coalesce(
         F.col("probability"),

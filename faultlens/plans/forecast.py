@@ -9,12 +9,14 @@ come from one grouped aggregation over the union of their scored rows.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel, Pipeline
@@ -25,20 +27,23 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.hashing import unit_hash
 from faultlens.learners import registry
+from faultlens.learners.bayes import naive_bayes_decisions
 from faultlens.operators.drive import INDICATORS, training_rows
 from faultlens.operators.evaluation import rates_from_counts
 
 FEATURES = "features"
 
+log = logging.getLogger(__name__)
+
 
 def assemble(df: DataFrame, columns: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=columns, outputCol=FEATURES).transform(df)
 
 
 def confusion_counts(scored: DataFrame, group: list[str], label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
+                     predicted: str = "predicted") -> DataFrame:
     """tp/fp/fn/tn with class 1 positive, per group (one row overall when no group), in one aggregation."""
-    y, p = F.col(label), F.col(prediction)
+    y, p = F.col(label), F.col(predicted)
     return scored.groupBy(*group).agg(
         F.count("*").alias("test_rows"),
         F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
@@ -88,10 +93,8 @@ def drive_training_table(frames: DataFrame, horizon: float = 168.0, seed: int =
 
 def drive_failure_forecast(frames: DataFrame, horizon: float = 168.0, smoothing: float = 0.7) -> DataFrame:
     """Multinomial naive Bayes on the 25 indicators, hold-out by drive; one row of counts and rates."""
-    from pyspark.ml.classification import NaiveBayes
     with persisted(drive_training_table(frames, horizon)) as table:
-        model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(table.where("side = 'train'"))
-        scored = model.transform(table.where("side = 'test'"))
+        scored = naive_bayes_decisions(table.where("side = 'train'"), table.where("side = 'test'"), smoothing)
         counts = confusion_counts(scored, [])
         return finished(_forecast_report(counts, []).select(
             F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr"))
@@ -101,7 +104,7 @@ def naive_bayes_sql(rows_sql: str, features: list[str], test_when: str, smoothin
                     keep: list[str] | None = None) -> str:
     """DuckDB statement of multinomial naive Bayes (additive smoothing) over a labelled table.
 
-    ``pred`` has a row per test row: its label ``y``, the prediction ``p``, the features ``xs`` and the ``keep`` columns.
+    ``pred`` has a row per test row: its label ``y``, the decision ``p``, the features ``xs`` and the ``keep`` columns.
     """
     d, kept = len(features), "".join(f"{c}, " for c in keep or [])
     return f"""
@@ -192,14 +195,11 @@ def events_training_table(events: DataFrame, horizon_hours: float = 24.0, seed:
 
 def events_error_forecast(events: DataFrame, horizon_hours: float = 24.0, smoothing: float = 0.7) -> DataFrame:
     """Multinomial naive Bayes on (value, k) with a hashed hold-out split; counts and accuracy."""
-    from pyspark.ml.classification import NaiveBayes
     with persisted(events_training_table(events, horizon_hours)) as table:
-        train = table.where("side = 'train'")
-        model = NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(train)
         # Both sides are scored so that the training-row count and the test confusion
         # counts come from one aggregation (scoring naive Bayes is a dot product).
-        scored = model.transform(table)
-        test, y, p = F.col("side") == "test", F.col("label"), F.col("prediction")
+        scored = naive_bayes_decisions(table.where("side = 'train'"), table, smoothing)
+        test, y, p = F.col("side") == "test", F.col("label"), F.col("predicted")
         counts = scored.agg(
             F.count_if(~test).alias("train_rows"), F.count_if(test).alias("test_rows"),
             F.count_if(test & (y == 1) & (p == 1)).alias("tp"), F.count_if(test & (y == 0) & (p == 1)).alias("fp"),
@@ -233,6 +233,7 @@ FROM pred
 # --------------------------------------------------------------------------- model comparison
 
 MAX_CONCURRENT_FITS = 16
+BAYES = "multinomial_nb"  # fitted from sums, so that it is defined for every table
 
 
 def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]], parallelism: int | None = None,
@@ -259,16 +260,29 @@ def fit_concurrently(fits: dict[object, tuple[Estimator, DataFrame]], parallelis
 
 
 def holdout_comparison(frames: DataFrame, horizon: float = 168.0, parallelism: int | None = None) -> DataFrame:
-    """The seven hold-out classifiers on one drive split; one row of counts and rates per model."""
+    """The seven hold-out classifiers on one drive split; one row of counts and rates per model.
+
+    A model that can't be fitted, for instance because all training rows have one label, is logged and has a row
+    with the number of test rows and no counts.
+    """
     with persisted(drive_training_table(frames, horizon)) as table:
         train, test = table.where("side = 'train'"), table.where("side = 'test'")
-        models = fit_concurrently({name: (est, train) for name, est in registry.hold_out_models().items()},
-                                  parallelism)
-        scored = None
-        for name, model in models.items():
-            part = model.transform(test).select(F.lit(name).alias("model"), "label", "prediction")
-            scored = part if scored is None else scored.unionByName(part)
-        return finished(_forecast_report(confusion_counts(scored, ["model"]), ["model"]).select(
+        estimators, failures = registry.hold_out_models(), {}
+        bayes = estimators.pop(BAYES)
+        parts = {BAYES: naive_bayes_decisions(train, test, bayes.getSmoothing())}
+        for name, model in fit_concurrently({name: (est, train) for name, est in estimators.items()},
+                                            parallelism, failures).items():
+            parts[name] = model.transform(test)
+        scored = [part.select(F.lit(name).alias("model"), "label", F.col("predicted").cast("double")) for name, part in parts.items()]
+        counts = confusion_counts(reduce(DataFrame.unionByName, scored), ["model"])
+        names = table.sparkSession.createDataFrame([(name, name in failures) for name in registry.hold_out_models()],
+                                                   "model string, failed boolean")
+        for name, reason in failures.items():
+            log.warning("%s failed: %s", name, reason)
+        size = F.lit(test.count())
+        filled = names.join(counts, "model", "left").select(
+            "model", size.alias("test_rows"), *[F.when(~F.col("failed"), F.coalesce(c, F.lit(0))).alias(c) for c in ("tp", "fp", "fn", "tn")])
+        return finished(_forecast_report(filled, ["model"]).select(
             "model", F.col("test_rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "recall", "fpr"))
 
 
@@ -296,7 +310,7 @@ def train_learners(table: DataFrame, names: list[str], num_classes: int = 2) ->
         ctx = registry.Context(features=width, classes=num_classes, rows=rows)
 
         def train(name: str) -> TrainedLearner:
-            if name not in registry.CATALOGUE and name not in registry.UNAVAILABLE:
+            if name not in registry.CATALOGUE:
                 return TrainedLearner(name, "unknown", None, message="not a known learner name")
             try:
                 return TrainedLearner(name, "trained", rows, registry.build(name, ctx).fit(cached))
@@ -335,10 +349,10 @@ def model_save_load(frames: DataFrame, folder: str, predictors: list[str] | None
             path = f"{folder}/{name}"
             fitted.write().save(path)
             loaded = PipelineModel.load(path)
-            both = fitted.transform(table).select(FEATURES, F.col("prediction").alias("p1"),
+            both = fitted.transform(table).select(FEATURES, F.col("predicted").alias("p1"),
                                                   vector_to_array("probability").alias("q1"))
             # The loaded model scores the same rows, so nothing has to be joined.
-            both = loaded.transform(both).select("p1", "q1", F.col("prediction").alias("p2"),
+            both = loaded.transform(both).select("p1", "q1", F.col("predicted").alias("p2"),
                                                  vector_to_array("probability").alias("q2"))
             differs = ~(F.col("p1").eqNullSafe(F.col("p2")) & F.col("q1").eqNullSafe(F.col("q2")))
             part = both.groupBy().agg(F.count("*").alias("rows_scored"), F.count_if(differs).alias("differing"))

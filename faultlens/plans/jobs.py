@@ -251,6 +251,11 @@ def failure_rules(spark, tables_dir):
     return explain.failure_rules(_t(spark, tables_dir, "drive_frames"))
 
 
+def failure_window_scores(spark, tables_dir):
+    from faultlens.plans import drive_learning
+    return drive_learning.failure_window_scores(_t(spark, tables_dir, "drive_frames"), fresh_dir(spark, "window_scores"))
+
+
 def nearest_neighbor_scores(spark, tables_dir):
     from faultlens.plans import drive_learning
     return drive_learning.nearest_neighbor_scores(_t(spark, tables_dir, "drive_frames"))

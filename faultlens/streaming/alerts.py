@@ -21,7 +21,7 @@ from faultlens.sources.tables import DRIVE_FRAMES_SCHEMA
 
 def fit_failure_model(frames: DataFrame, horizon: float = 168.0, smoothing: float = 0.7) -> NaiveBayesModel:
     table = drive_training_table(frames, horizon)
-    return NaiveBayes(modelType="multinomial", smoothing=smoothing).fit(table)
+    return NaiveBayes(modelType="multinomial", smoothing=smoothing, predictionCol="predicted").fit(table)
 
 
 def alerts(frames: DataFrame, model: NaiveBayesModel, horizon: float = 168.0) -> DataFrame:
@@ -33,7 +33,7 @@ def alerts(frames: DataFrame, model: NaiveBayesModel, horizon: float = 168.0) ->
     for c in INDICATORS:
         complete = complete & F.col(c).isNotNull()
     scored = model.transform(assemble(frames.where(complete), INDICATORS))
-    return (scored.where(F.col("prediction") == 1.0).dropDuplicates(["serial", "frame"])
+    return (scored.where(F.col("predicted") == 1.0).dropDuplicates(["serial", "frame"])
                   .select("serial", "frame", "hours",
                           F.get(vector_to_array("probability"), 1).alias("failure_probability"),
                           F.format_string("drive %s may fail within %.0f hours (frame %.0f)",

@@ -88,7 +88,7 @@ def test_learners_beat_majority_on_planted_signal(spark):
     for name, t in trained.items():
         assert t.status == "trained", (name, t.message)
         scored = t.model.transform(test)
-        acc[name] = scored.where(F.col("label") == F.col("prediction")).count() / scored.count()
+        acc[name] = scored.where(F.col("label") == F.col("predicted")).count() / scored.count()
     for name in names:
         if name != "ZEROR":
             assert acc[name] > acc["ZEROR"] + 0.1, (name, acc)
@@ -101,15 +101,17 @@ def test_cost_table_shape(spark):
 
 
 def test_concurrent_fits_score_like_sequential_fits(spark):
+    from faultlens.learners.registry import decided
     from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
     table = planted(spark, 800).cache()
     estimators = {"tree": DecisionTreeClassifier(maxDepth=4, seed=3),
                   "forest": RandomForestClassifier(numTrees=5, seed=3),
                   "logistic": LogisticRegression(maxIter=50, regParam=0.01)}
+    estimators = {name: decided(est) for name, est in estimators.items()}
     together = fc.fit_concurrently({n: (e, table) for n, e in estimators.items()}, parallelism=3)
     assert list(together) == list(estimators)
     for name, est in estimators.items():
-        alone = est.fit(table).transform(table).select("id", F.col("prediction").alias("a"))
-        both = together[name].transform(table).select("id", F.col("prediction").alias("b"))
+        alone = est.fit(table).transform(table).select("id", F.col("predicted").alias("a"))
+        both = together[name].transform(table).select("id", F.col("predicted").alias("b"))
         assert alone.join(both, "id").where(F.col("a") != F.col("b")).count() == 0
     table.unpersist()

@@ -25,7 +25,7 @@ def table(spark, label, size=SIZE):
 
 def share_right(name, rows, classes=2):
     model = registry.build(name, registry.Context(features=4, classes=classes, rows=SIZE)).fit(rows)
-    return model.transform(rows).agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
+    return model.transform(rows).agg(F.avg((F.col("label") == F.col("predicted")).cast("int"))).first()[0]
 
 
 def test_one_attribute_rule_has_several_intervals(spark):
