@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from faultlens.llm.batches import held_out, keep_rows, map_columns, read_table
 
 # Python's \w also holds numerals such as fractions, which are no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+NUMERALS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+LETTERS = re.compile(r"[^\W\d_]+")
 PIECE_BYTES = 20  # longer words are read in pieces of this many bytes
 UNDETERMINED = "und"
 
@@ -107,6 +107,13 @@ class ByteGRU:
                 self.weights[name] -= (pace * mean[name] / (np.sqrt(square[name]) + 1e-8)).astype(np.float32)
 
 
+def letter_words(text: str) -> list[str]:
+    """Runs of letters, in lower case."""
+    if not text.isascii() and not NUMERALS.isdisjoint(text):
+        text = "".join(" " if c in NUMERALS else c for c in text)
+    return LETTERS.findall(text.lower())
+
+
 def pieces(word: str) -> list[bytes]:
     data = word.encode("utf-8", "replace")
     return [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
@@ -145,7 +152,7 @@ class Labeller:
         """Language and pooled probability of each text; ``und`` and 0 where it has no letter."""
         if len(self.index) > self.cached_words:
             self._forget()
-        found = [LETTERS.findall(text.lower()) if text else [] for text in texts]
+        found = [letter_words(text) if text else [] for text in texts]
         new = {word for words in found for word in words if word not in self.index}
         if new:
             self._learn(sorted(new))
