@@ -30,6 +30,8 @@ def _flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def search_cell(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best candidates of each query within one cell, without the query's own id."""
+    if queries.empty or candidates.empty:
+        return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
     candidates = candidates.sort_values("id", kind="stable").reset_index(drop=True)
     ids = candidates["id"].to_numpy()
     firsts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))

@@ -177,12 +177,14 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The rows of ``docs`` without near duplicates: of each group the row with the smallest id stays.
 
     Ids may repeat: a row is found by its id and fingerprint, and of equal ones any one stays. Rows with
-    a null id stay only if no other row of their group has an id.
+    a null id stay only if no other row of their group has an id. Other columns may have any names.
     """
     share_package(docs.sparkSession)
     groups = near_duplicates(docs, id_col, text_col, shingle_words)
+    own = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so names that begin with it are free
+    seen, kept_id, kept_print = f"{own}seen", f"{own}id", f"{own}print"
     kept = groups.groupBy("group").agg(F.min(F.struct(
-        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("kept_id"), F.col("fingerprint").alias("kept_print"))).alias("kept"))
+        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("fingerprint").alias("print"))).alias("kept"))
     place = docs.columns.index(text_col)
 
     def run(batches):
@@ -190,12 +192,12 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for part in parts(batch):
                 prints = [f"{fingerprint(text, shingle_words):016x}" for text in part.column(place).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(prints, pa.string())],
-                                                 names=[*part.schema.names, "_fingerprint"])
+                                                 names=[*part.schema.names, seen])
 
-    marked = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_fingerprint", StringType())]))
-    return marked.join(kept.select("kept.*"), (F.col("_fingerprint") == F.col("kept_print"))
-                       & F.col(id_col).eqNullSafe(F.col("kept_id"))).dropDuplicates(
-        ["_fingerprint", id_col]).select(*docs.columns)
+    marked = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(seen, StringType())]))
+    chosen = kept.select(F.col("kept.id").alias(kept_id), F.col("kept.print").alias(kept_print))
+    return marked.join(chosen, (F.col(seen) == F.col(kept_print)) & F.col(id_col).eqNullSafe(F.col(kept_id))).dropDuplicates(
+        [seen, id_col]).select(*docs.columns)
 
 
 def grouped_documents(spark, tables_dir: str) -> DataFrame:

@@ -51,22 +51,22 @@ def maximal_segments(items: list[tuple[int, float]], drift: float) -> list[tuple
     """All maximal scoring segments (first, last, score) of a sequence, in one linear scan.
 
     ``items`` are the positions with a positive score; each position between two of them costs ``drift``.
+    Every segment notes the nearest earlier one that begins at a lower sum, so that a search skips those between.
     """
-    open_: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum at its end
+    open_: list[tuple[int, int, float, float, int]] = []  # first, last, sum before it, sum at its end, the noted one
     total, last = 0.0, None
     for at, score in items:
         total -= drift * (at - last - 1 if last is not None else 0)
         first, before, total, last = at, total, total + score, at
-        while True:
-            k = len(open_) - 1
-            while k >= 0 and open_[k][2] >= before:
-                k -= 1
-            if k < 0 or open_[k][3] >= total:
-                break
-            first, before = open_[k][0], open_[k][2]
+        k = len(open_) - 1
+        while k >= 0 and open_[k][2] >= before:
+            k = open_[k][4]
+        while k >= 0 and open_[k][3] < total:
+            first, _, before, _, lower = open_[k]
             del open_[k:]
-        open_.append((first, at, before, total))
-    return [(first, last, end - before) for first, last, before, end in open_]
+            k = lower
+        open_.append((first, at, before, total, k))
+    return [(first, last, end - before) for first, last, before, end, _ in open_]
 
 
 def segments(text: str | None, words: ToxicWords) -> tuple[int, list[tuple[int, int, float]]]:
@@ -94,7 +94,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Word scores from labelled texts.
 
     At most ``labelled_rows`` labels, chosen by hash, are used, so the table that is sent to the
-    executors stays small. A word is telling if its log-odds reach ``least_odds`` and ``least_z``
+    executors is bounded by the words of these texts. A word is telling if its log-odds reach ``least_odds`` and ``least_z``
     standard errors. Rows with a null id, text or label teach nothing.
     """
     some = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
@@ -126,7 +126,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     odds = log_odds(F.col("toxic"), toxic) - log_odds(F.col("clean"), clean)
     error = F.sqrt(1 / (F.col("toxic") + share) + 1 / (F.col("clean") + share))
     telling = counts.filter("toxic > 1").withColumn("odds", odds).withColumn("z", odds / error).filter(
-        (F.col("odds") >= least_odds) & (F.col("z") >= least_z)).orderBy(F.desc("z"), "word").limit(50_000).toPandas()
+        (F.col("odds") >= least_odds) & (F.col("z") >= least_z)).toPandas()
     words = ToxicWords(dict(zip(telling["word"], telling["odds"].astype(float))))
     words.decay = _decay([(float(o), (c + 0.5) / clean) for o, c in zip(telling["odds"], telling["clean"])], words.drift)
     return words

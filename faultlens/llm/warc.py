@@ -182,7 +182,8 @@ class ArchiveFile(InputPartition):
 class WarcReader(DataSourceReader):
     def __init__(self, options):
         self.path = options["path"]
-        self.payloads = options.get("payload", "true").lower() != "false"
+        wanted = options.get("payload", "true").lower()
+        self.payloads, self.measured = wanted != "false", wanted == "measured"
         self.tests: list[tuple[str, str, tuple]] = []
 
     def pushFilters(self, filters):
@@ -215,10 +216,13 @@ class WarcReader(DataSourceReader):
             return
         with filesystem(self.path)[0].open_input_file(partition.path) as stream:
             for fields, http, payload in records(stream, partition.path.endswith(".gz"), self.wanted, self.payloads):
-                size = http.get("content-length", "")
+                size, digest = http.get("content-length", ""), fields.get("warc-payload-digest")
+                size = int(size) if size.isdigit() else None
+                if self.measured and fields.get("warc-type") != "revisit":
+                    size, digest = len(payload), f"sha1:{payload_digest(payload)}"
                 yield (fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"),
-                       fields.get("warc-refers-to"), fields.get("warc-payload-digest"),
-                       int(size) if size.isdigit() else None, fields, payload if self.payloads else None)
+                       fields.get("warc-refers-to"), digest, size, fields,
+                       payload if self.payloads and not self.measured else None)
 
 
 @dataclass
@@ -262,7 +266,12 @@ class WarcWriter(DataSourceWriter):
 
 
 class WarcDataSource(DataSource):
-    """Folder of ``.warc`` and ``.warc.gz`` files, one row per record."""
+    """Folder of ``.warc`` and ``.warc.gz`` files, one row per record.
+
+    Length and digest of a payload are those its headers state. The option ``payload`` is ``true`` by default; ``false``
+    skips payloads, and ``measured`` decodes them for their length and digest but leaves them out of the rows. The
+    payloads of revisits lie elsewhere, so their headers count in any case.
+    """
 
     @classmethod
     def name(cls):
@@ -312,7 +321,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive_pages(read_table(spark, tables_dir, "pages"), path)
     page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1)
     number = lambda c: F.when(page(c) != "", page(c).cast("bigint"))
-    return spark.read.format("warc").option("payload", "false").load(path).select(
+    return spark.read.format("warc").option("payload", "measured").load(path).select(
         number("record_id").alias("page_id"), "payload_bytes",
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
         number("refers_to").alias("refers_to"))
