@@ -19,7 +19,6 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.feature import MinMaxScaler
-from pyspark.ml.regression import DecisionTreeRegressor
 
 from faultlens.learners.baseline import ZeroR
 from faultlens.learners.neighbours import NearestNeighbours
@@ -85,9 +84,8 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
             lambda c: SummedLearner(method="gain_ratio_tree", classes=c.classes),
             "cuts lie at 64 quantiles of each attribute; no subtree is raised"),
     Learner("REPTREE", "reduced-error pruned tree", True, True,
-            lambda c: (SummedLearner(method="reduced_error_tree", classes=c.classes) if c.classes
-                       else DecisionTreeRegressor(minInstancesPerNode=2, maxDepth=15, seed=SEED)),
-            "for numeric labels, limited in depth instead of pruned"),
+            lambda c: SummedLearner(method="reduced_error_tree" if c.classes else "mean_tree", classes=c.classes),
+            "cuts lie at 64 quantiles of each attribute"),
     Learner("RF", "random forest of unpruned trees, log2 features per split", True, False,
             lambda c: RandomForestClassifier(numTrees=100, featureSubsetStrategy="log2", maxDepth=20,
                                              maxBins=64, seed=SEED),
@@ -102,7 +100,7 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
             lambda c: LogisticRegression(regParam=2e-8 / max(c.rows, 1), maxIter=200)),
     Learner("SL", "logistic regression boosted one attribute at a time", True, False,
             lambda c: SummedLearner(method="boosted_logistic", classes=c.classes),
-            "a fixed number of boosting steps"),
+            "the number of steps is chosen on one third of the rows"),
     Learner("SMO", "linear SVM, C = 1, inputs scaled to [0, 1]", True, False,
             lambda c: (SummedLearner(method="linear_machines", classes=c.classes) if c.classes > 2 else
                        _scaled(LinearSVC(regParam=1.0 / max(c.rows, 1), standardization=False, maxIter=200))),
@@ -125,9 +123,9 @@ CATALOGUE: dict[str, Learner] = {le.name: le for le in [
             "training rows are summed up in 96 cells; cuts lie at 16 quantiles"),
     Learner("SLR", "best one-attribute linear regression", False, True,
             lambda c: SummedLearner(method="one_attribute_line", classes=c.classes)),
-    Learner("SMOR", "linear support vector regression", False, True,
+    Learner("SMOR", "linear support vector regression, C = 1", False, True,
             lambda c: SummedLearner(method="support_vector_line", classes=c.classes),
-            "solved by reweighted least squares"),
+            "inputs are standardised instead of scaled to [0, 1]"),
     Learner("M5P", "pruned tree with smoothed linear models in its leaves", False, True,
             lambda c: SummedLearner(method="model_tree", classes=c.classes),
             "leaf models use all attributes"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlens.operators import comparison, fleet
 from faultlens.operators import drive as dr
 from faultlens.operators import evaluation as ev
 from faultlens.operators import profile as pf
@@ -356,6 +357,33 @@ def stream_failure_alerts(spark, tables_dir):
     return spark.read.parquet(f"{root}/alerts")
 
 
+def failure_notifications(spark, tables_dir):
+    from faultlens.streaming import incidents
+    root = fresh_dir(spark, "incidents")
+    incidents.run_notification_stream(spark, _arrivals(tables_dir, "meter_samples"), _t(spark, tables_dir, "resources"),
+                                      f"{root}/notifications", f"{root}/_checkpoint")
+    return incidents.current_incidents(spark, f"{root}/notifications")
+
+
+# ------------------------------------------------------------------ fleets and predictors compared
+
+def drive_replacement_list(spark, tables_dir):
+    from faultlens.plans import drive_learning
+    return drive_learning.drive_replacement_list(_t(spark, tables_dir, "drive_frames"), fresh_dir(spark, "replacements"))
+
+
+def drive_survival_curve(spark, tables_dir):
+    return fleet.drive_survival_curve(_t(spark, tables_dir, "drive_frames"))
+
+
+def indicator_strength(spark, tables_dir):
+    return fleet.indicator_strength(_t(spark, tables_dir, "drive_frames"))
+
+
+def predictor_significance(spark, tables_dir):
+    return comparison.predictor_significance(_t(spark, tables_dir, "scored_rows"))
+
+
 # ------------------------------------------------------------------ experiments
 
 EXPERIMENT_LEARNERS = ["ZEROR", "NBC", "J48", "LOG"]
