@@ -120,7 +120,8 @@ def links(fingerprints: DataFrame) -> DataFrame:
     left = keyed.filter("side = 0").select("key", F.col("fingerprint").alias("a"))
     right = keyed.filter("side = 1").select("key", F.col("fingerprint").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, MAX_DISTANCE)
-    pairs = left.join(right, "key").filter(close)
+    # A fingerprint has nearly seventy keys. Size estimates leave that out, and a broadcast would gather all keys in the driver.
+    pairs = left.join(right.hint("merge"), "key").filter(close)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

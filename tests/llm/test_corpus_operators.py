@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from faultlens.llm import (exact_topk, hashed_lm, language_gru, passage_dedup, pii_crf, sentencepiece_codec, simhash_golay,
                            template_leaks, toxicity_segments, warc)
@@ -66,6 +67,12 @@ def test_keys_find_every_pair_within_three_bits():
     assert {row for row, _ in keys[0] & keys[1]} == set(range(3000))
 
 
+def test_fingerprint_keys_are_not_gathered_in_the_driver(spark, capsys):
+    simhash_golay.links(spark.range(10).select(F.xxhash64("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     base = texts(3, 25, 300)
     rows = list(enumerate(base)) + [(100 + i, text + " end") for i, text in enumerate(base)] + ODD
