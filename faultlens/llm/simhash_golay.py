@@ -129,16 +129,17 @@ def components(pairs: DataFrame) -> DataFrame:
     """(node, root) for every node of the links ``a``-``b``: one root per connected component.
 
     Alternates two steps until nothing changes: each node's larger neighbours, then its smaller ones,
-    are linked to the smallest node it knows. Both keep the components, and end in stars.
+    are linked to the smallest node it knows. Both keep the components, and end in stars. The links grow
+    with the corpus, so they are joined by sort-merge and never held whole by one process.
     """
     pairs = saved(pairs.select("a", "b"), "links")
     while True:
         both = pairs.union(pairs.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = both.join(smallest.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.filter("a <> b").distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(smallest, "a").select(F.explode(F.array(
+        small = large.join(smallest.hint("merge"), "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("p"))
         after = saved(small.select("p.*").filter("a <> b").distinct(), "links")
         changed = after.exceptAll(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
@@ -166,11 +167,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     prints = saved(map_columns(docs, [id_col, text_col], f"{id_col} {kind}, fingerprint bigint", make), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
-    roots = firsts.join(components(links(firsts)), F.col("fingerprint") == F.col("node"), "left").select(
+    roots = firsts.join(components(links(firsts)).hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    named = roots.join(roots.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    named = roots.join(roots.groupBy("root").agg(F.min("first").alias("component_id")).hint("merge"), "root")
     digits = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return prints.join(named.select("fingerprint", "component_id", "root"), "fingerprint").select(
+    return prints.join(named.select("fingerprint", "component_id", "root").hint("merge"), "fingerprint").select(
         id_col, digits("fingerprint").alias("fingerprint"), "component_id", digits("root").alias("group"))
 
 
@@ -197,8 +198,8 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     marked = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(seen, StringType())]))
     chosen = kept.select(F.col("kept.id").alias(kept_id), F.col("kept.print").alias(kept_print))
-    return marked.join(chosen, (F.col(seen) == F.col(kept_print)) & F.col(id_col).eqNullSafe(F.col(kept_id))).dropDuplicates(
-        [seen, id_col]).select(*docs.columns)
+    same_row = (F.col(seen) == F.col(kept_print)) & F.col(id_col).eqNullSafe(F.col(kept_id))
+    return marked.join(chosen.hint("merge"), same_row).dropDuplicates([seen, id_col]).select(*docs.columns)
 
 
 def grouped_documents(spark, tables_dir: str) -> DataFrame:

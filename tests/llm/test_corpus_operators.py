@@ -73,6 +73,12 @@ def test_fingerprint_keys_are_not_gathered_in_the_driver(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_no_table_of_duplicates_is_broadcast(spark, capsys):
+    simhash_golay.one_of_each_group(table(spark, list(enumerate(texts(5, 20))))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     base = texts(3, 25, 300)
     rows = list(enumerate(base)) + [(100 + i, text + " end") for i, text in enumerate(base)] + ODD
