@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from faultlens.functions.ranking import salted_top_n
 
 SAMPLE_COLUMNS = ["sample_id", "resource_id", "meter", "timestamp", "volume"]
+DAY_KEY = ["resource_id", "meter", "day"]
+IN_RANGE = "timestamp >= begin_at AND timestamp < end_at"
 
 
 def _strip(c: Column) -> Column:
@@ -115,17 +117,27 @@ def _request_days(requests: DataFrame) -> DataFrame:
                     .withColumn("day", F.explode(days)))
 
 
+def _samples_by_day(samples: DataFrame) -> DataFrame:
+    """One row per sample, with those of the same resource, meter and day in the same partition.
+
+    Copies of a sample agree in all columns, so they meet there.
+    """
+    dated = samples.select(*SAMPLE_COLUMNS).withColumn("day", F.to_date("timestamp"))
+    return dated.repartition(*DAY_KEY).dropDuplicates([*DAY_KEY, "sample_id"])
+
+
 def match_samples(request_meters: DataFrame, samples: DataFrame) -> DataFrame:
     """Join (request, meter) rows to the samples of that resource and meter inside the range.
 
     ``request_meters`` carries request_id, resource_id, meter, begin_at and end_at
-    (plus any other columns to keep). Copies of a sample are removed per request.
+    (plus any other columns to keep). A request gets a sample once: copies are removed
+    before the join and overlapping ranges of one request are cut to follow each other. The
+    matches of busy resources grow faster than the samples, so they are never shuffled.
     """
-    req = _request_days(request_meters)
-    smp = samples.select(*SAMPLE_COLUMNS).withColumn("day", F.to_date("timestamp"))
-    joined = req.join(smp, ["resource_id", "meter", "day"]).where(
-        (F.col("timestamp") >= F.col("begin_at")) & (F.col("timestamp") < F.col("end_at")))
-    return joined.drop("day")
+    earlier = (Window.partitionBy("request_id", "resource_id", "meter").orderBy("begin_at", "end_at")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    apart = request_meters.withColumn("begin_at", F.greatest("begin_at", F.max("end_at").over(earlier)))
+    return _request_days(apart).join(_samples_by_day(samples), DAY_KEY).where(IN_RANGE).drop("day")
 
 
 def sample_filter(requests: DataFrame, samples: DataFrame) -> DataFrame:
@@ -133,7 +145,6 @@ def sample_filter(requests: DataFrame, samples: DataFrame) -> DataFrame:
     listed = (requests.select("request_id", "resource_id", "begin_at", "end_at",
                               F.explode(F.array_distinct(meter_names(F.col("meters")))).alias("meter")))
     return (match_samples(listed, samples)
-            .dropDuplicates(["request_id", "sample_id"])
             .select("request_id", "sample_id", "meter", "timestamp", "volume"))
 
 
@@ -178,7 +189,6 @@ def collected_row_count(requests: DataFrame, samples: DataFrame) -> DataFrame:
                             F.get(meter_names(F.col("meters")), 0).alias("meter"))
                     .where(F.col("meter").isNotNull()))
     counts = (match_samples(lead, samples)
-              .select("request_id", "sample_id", "sample_limit").distinct()
               .groupBy("request_id").agg(F.count("*").alias("n"), F.first("sample_limit").alias("cap")))
     rows = F.coalesce(F.least(F.coalesce(F.col("n"), F.lit(0)), F.greatest(F.col("cap").cast("bigint"), F.lit(0))),
                       F.lit(0))

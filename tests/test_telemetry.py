@@ -96,3 +96,21 @@ def test_half_open_range(spark):
     reqs, samples = ragged(spark)
     got = sorted((r.meter, r.timestamp.minute) for r in tm.sample_filter(reqs, samples).collect())
     assert ("cpu_util", 30) not in got and ("cpu_util", 0) in got and len(got) == 9
+
+
+@pytest.mark.parametrize("build", [tm.sample_filter])
+def test_matches_are_not_shuffled(spark, sf0001, capsys, build):
+    build(read_table(spark, sf0001, "collection_requests"), _samples(spark, sf0001)).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("sample_id" in line or "_salt" in line for line in exchanges)
+
+
+def test_overlapping_ranges_of_one_request_give_a_sample_once(spark, sf0001):
+    samples = _samples(spark, sf0001)
+    one = samples.where("volume IS NOT NULL").first()
+    start, hour = one.timestamp, dt.timedelta(hours=1)
+    requests = spark.createDataFrame(
+        [(1, one.resource_id, one.meter, start - hour, start + hour, 10), (1, one.resource_id, one.meter, start, start + 2 * hour, 10)],
+        "request_id bigint, resource_id string, meters string, begin_at timestamp_ntz, end_at timestamp_ntz, sample_limit int")
+    found = [r.sample_id for r in tm.sample_filter(requests, samples).collect()]
+    assert one.sample_id in found and len(found) == len(set(found))
