@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlens.functions.ranking import salted_top_n
-
 SAMPLE_COLUMNS = ["sample_id", "resource_id", "meter", "timestamp", "volume"]
 DAY_KEY = ["resource_id", "meter", "day"]
 IN_RANGE = "timestamp >= begin_at AND timestamp < end_at"
@@ -221,6 +219,25 @@ def validate_requests(requests: DataFrame) -> DataFrame:
                     .withColumn("reason", reason))
 
 
+def newest_samples(request_meters: DataFrame, samples: DataFrame) -> DataFrame:
+    """The newest ``sample_limit`` samples of each (request, meter_idx) row, numbered from 1 in ``pos``.
+
+    Samples are numbered once per resource, meter and day. A sample's position in a request
+    follows from that number and two counts: the day's samples after the range, and the samples of later
+    days in it. So only the samples that are kept leave the join, however many lie in the range.
+    """
+    days, dated = _request_days(request_meters), _samples_by_day(samples)
+    request_day = ["request_id", "meter_idx", "day"]
+    counts = days.join(dated, DAY_KEY).groupBy(*request_day).agg(
+        F.count_if(F.expr(IN_RANGE)).alias("inside"), F.count_if(F.col("timestamp") >= F.col("end_at")).alias("after"))
+    later = Window.partitionBy("request_id", "meter_idx").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = counts.select(*request_day, (F.coalesce(F.sum("inside").over(later), F.lit(0)) - F.col("after")).alias("shift"))
+    newest_first = Window.partitionBy(*DAY_KEY).orderBy(F.desc("timestamp"), F.desc("sample_id"))
+    numbered = dated.withColumn("nth", F.row_number().over(newest_first))
+    return (days.join(shifts, request_day).join(numbered, DAY_KEY).withColumn("pos", F.col("nth") + F.col("shift"))
+                .where(IN_RANGE).where("pos <= sample_limit").drop("day", "nth", "shift"))
+
+
 def collect_meter_matrix(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """Align each valid request's newest samples of its meters by position into matrix rows.
 
@@ -232,25 +249,18 @@ def collect_meter_matrix(requests: DataFrame, samples: DataFrame) -> DataFrame:
     valid = validate_requests(requests).where(F.col("reason").isNull())
     listed = valid.select("request_id", "resource_id", "begin_at", "end_at", "sample_limit",
                           "meter_names",
-                          F.posexplode("meter_names").alias("meter_idx", "meter"))
-    matched = match_samples(listed, samples).dropDuplicates(["request_id", "meter_idx", "sample_id"])
-    # Limits differ per request, so the newest samples are cut in two levels
-    # (hash slices, then the whole meter): a hot resource never sorts in one task.
-    ranked = salted_top_n(matched, ["request_id", "meter_idx"], [F.desc("timestamp"), F.desc("sample_id")],
-                          F.col("sample_limit"), F.col("sample_id"), name="pos")
-    cells = F.struct("meter_idx", "volume", "timestamp")
-    grouped = (ranked.groupBy("request_id", "pos")
-                     .agg(F.first("resource_id").alias("resource_id"),
-                          F.first("meter_names").alias("meter_names"),
-                          F.collect_list(cells).alias("cells")))
-    lead = F.filter("cells", lambda c: c["meter_idx"] == 0)
+                          F.posexplode("meter_names").alias("meter_idx", "meter")).dropDuplicates(["request_id", "meter_idx"])
+    first_meter = F.when(F.col("meter_idx") == 0, F.struct("resource_id", "timestamp", "meter_names"))
+    cells = newest_samples(listed, samples).select(
+        "request_id", "pos", first_meter.alias("lead"), F.struct("meter_idx", "volume").alias("cell"))
+    grouped = cells.groupBy("request_id", "pos").agg(F.first("lead", ignorenulls=True).alias("lead"),
+                                                     F.collect_list("cell").alias("cells"))
     values = F.transform(
-        F.col("meter_names"),
+        F.col("lead.meter_names"),
         lambda _, i: F.get(F.filter("cells", lambda c: c["meter_idx"] == i), 0)["volume"])
-    return (grouped.where(F.size(lead) > 0)
-                   .select("request_id", F.col("pos").cast("int").alias("pos"), "resource_id",
-                           F.get(lead, 0)["timestamp"].alias("timestamp"), "meter_names",
-                           values.alias("values")))
+    return (grouped.where(F.col("lead").isNotNull())
+                   .select("request_id", F.col("pos").cast("int").alias("pos"), "lead.resource_id",
+                           "lead.timestamp", "lead.meter_names", values.alias("values")))
 
 
 COLLECT_METER_MATRIX_SQL = f"""

@@ -98,7 +98,7 @@ def test_half_open_range(spark):
     assert ("cpu_util", 30) not in got and ("cpu_util", 0) in got and len(got) == 9
 
 
-@pytest.mark.parametrize("build", [tm.sample_filter])
+@pytest.mark.parametrize("build", [tm.sample_filter, tm.collect_meter_matrix])
 def test_matches_are_not_shuffled(spark, sf0001, capsys, build):
     build(read_table(spark, sf0001, "collection_requests"), _samples(spark, sf0001)).explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
