@@ -115,3 +115,10 @@ def test_concurrent_fits_score_like_sequential_fits(spark):
         both = together[name].transform(table).select("id", F.col("predicted").alias("b"))
         assert alone.join(both, "id").where(F.col("a") != F.col("b")).count() == 0
     table.unpersist()
+
+
+def test_training_table_uses_the_cores_it_has_rows_for(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for rows, wanted in ((5_000, 1), (40_000, min(4, cores)), (10_000 * cores * 3, cores)):
+        with fc.persisted(spark.range(0, rows, numPartitions=64)) as table:
+            assert table.rdd.getNumPartitions() == wanted
