@@ -6,8 +6,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from faultlens.learners import lines, registry, trees
-from faultlens.learners.passes import learning_rows
+from faultlens.learners import lines, registry, rule_lists, trees
+from faultlens.learners.passes import cut_points, learning_rows
 from faultlens.operators.drive import INDICATORS
 from faultlens.plans import drive_learning, explain
 from faultlens.sources.tables import read_table
@@ -118,3 +118,24 @@ def test_each_frame_is_scored_once_per_learner(spark, odd, tmp_path):
     assert right["count"].nunique() == 1 and right["sum"]["BN"] >= 0.95 * right["sum"]["ZEROR"]
     empty = drive_learning.cross_validated_scores(frames.limit(0), str(tmp_path / "none"))
     assert empty.count() == 0 and empty.columns == list(scored.columns)
+
+
+def test_rules_reuse_histograms_of_the_rows_they_leave(spark, monkeypatch):
+    pick = np.random.default_rng(3)
+    x = pick.integers(0, 12, (600, 3)).astype(float)
+    y = ((x[:, 0] > 5) ^ (x[:, 1] > 8)).astype(float)
+    rows = spark.createDataFrame([(a.tolist(), float(b), i % 3) for i, (a, b) in enumerate(zip(x, y))],
+                                 "x array<double>, y double, part int").cache()
+    cuts = cut_points(rows)
+    first, inner = ((0, "<=", 5.0),), ((0, "<=", 5.0), (1, ">", 8.0))
+    kept = rule_lists.UncoveredRows(rows, cuts, 2)
+    for conditions in ((), first, inner):
+        kept.histogram(conditions)
+    kept.cover(inner, np.array([0.0, 1.0]))
+    plain = rule_lists.UncoveredRows(rows, cuts, 2)
+    plain.rules += kept.rules
+    wanted = [plain.histogram(conditions) for conditions in ((), first, ((0, ">", 5.0),))]
+    monkeypatch.setattr(rule_lists, "histograms", None)  # no further pass over the rows
+    for conditions, histogram in zip(((), first, ((0, ">", 5.0),)), wanted):
+        assert np.array_equal(kept.histogram(conditions), histogram)
+    rows.unpersist()
