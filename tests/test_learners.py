@@ -139,3 +139,10 @@ def test_rules_reuse_histograms_of_the_rows_they_leave(spark, monkeypatch):
     for conditions, histogram in zip(((), first, ((0, ">", 5.0),)), wanted):
         assert np.array_equal(kept.histogram(conditions), histogram)
     rows.unpersist()
+
+
+def test_forest_remembers_each_rows_nodes_instead_of_sending_its_trees():
+    forest = registry.build("RF", registry.Context(features=25, classes=2, rows=50_000))
+    # Without this, every level of all 100 trees starts with the whole forest being sent to each task.
+    assert forest.getCacheNodeIds()
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMaxBins()) == (100, 20, 64)
