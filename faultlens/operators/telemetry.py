@@ -163,14 +163,16 @@ def latest_samples(samples: DataFrame, n: int = 1000) -> DataFrame:
     separate deduplication shuffle of the whole table. The limit is a literal,
     so Spark plans a partial per-partition top-n before the shuffle
     (``WindowGroupLimit``): a hot resource sends at most n ranks per task to the
-    final ranking, whatever its size. Copies left among the kept ranks are
-    dropped inside the already clustered partitions.
+    final ranking, whatever its size. Copies left among the kept ranks follow
+    each other in this order, so they are dropped by a look at the row before,
+    without a table of all kept rows in memory.
     """
     w = Window.partitionBy("resource_id", "meter").orderBy(F.desc("timestamp"), F.desc("sample_id"))
     return (samples.select(*SAMPLE_COLUMNS)
             .withColumn("rank", F.dense_rank().over(w))
             .where(F.col("rank") <= n)
-            .dropDuplicates(["resource_id", "meter", "rank"])
+            .withColumn("rank_before", F.lag("rank", 1, 0).over(w))
+            .where(F.col("rank") > F.col("rank_before"))
             .select("resource_id", "meter", F.col("rank").cast("int"), "sample_id", "timestamp", "volume"))
 
 

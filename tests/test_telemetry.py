@@ -98,6 +98,15 @@ def test_half_open_range(spark):
     assert ("cpu_util", 30) not in got and ("cpu_util", 0) in got and len(got) == 9
 
 
+def test_latest_samples_keep_no_table_of_all_rows_in_memory(spark, capsys):
+    _, samples = ragged(spark)
+    latest = tm.latest_samples(samples, n=3)
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1 and "WindowGroupLimit" in plan
+    assert sorted((r.rank, r.sample_id) for r in latest.collect() if r.meter == "cpu_util") == [(1, 4), (2, 3), (3, 2)]
+
+
 @pytest.mark.parametrize("build", [tm.sample_filter, tm.collect_meter_matrix])
 def test_matches_are_not_shuffled(spark, sf0001, capsys, build):
     build(read_table(spark, sf0001, "collection_requests"), _samples(spark, sf0001)).explain()
