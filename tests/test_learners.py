@@ -146,3 +146,18 @@ def test_forest_remembers_each_rows_nodes_instead_of_sending_its_trees():
     # Without this, every level of all 100 trees starts with the whole forest being sent to each task.
     assert forest.getCacheNodeIds()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMaxBins()) == (100, 20, 64)
+
+
+def test_later_rules_read_only_the_rows_that_are_left(spark, monkeypatch):
+    read, sums = [], lines.array_sums
+
+    def counted(rows, *rest):
+        read.append(rows.count())
+        return sums(rows, *rest)
+
+    monkeypatch.setattr(lines, "array_sums", counted)
+    rows = learning_rows(table(spark, lambda x: np.where(x[:, 0] < 0.6, 3 * x[:, 1], np.where(x[:, 0] < 0.85, 10 - 5 * x[:, 2], x[:, 1] - 20))))
+    found = lines.model_rules(rows)
+    assert len(found.rules) > 2 and read[0] == SIZE and read[-1] <= SIZE / 2
+    kept = rows.toPandas()
+    assert np.abs(found.outcomes(np.stack(kept["x"]))[:, 0] - kept["y"]).mean() < 1
